@@ -1,0 +1,59 @@
+"""Skew-safe numbering of rows within groups.
+
+``row_number().over(Window.partitionBy(key))`` sends every row of a key to one
+task, so a key holding a third of the data becomes a third of the job on one
+core. ``number_within`` gives the same numbers without that: a global sort
+(range partitioning splits a hot key over many partitions), a per-partition
+count for each key, and an exclusive prefix sum of those counts per key. The
+prefix-sum step sees at most one row per key and partition, and the numbers are
+joined back on ``(key, partition)``, which spreads a hot key too.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_PID = "__seq_pid"
+_MID = "__seq_mid"
+
+
+def number_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    name: str = "row_no",
+) -> DataFrame:
+    """Add ``name`` numbering rows 1, 2, ... within each ``keys`` group by ``order``.
+
+    ``order`` must be a total order within a group up to identical rows.
+    NULL keys form one group.
+    """
+    key_cols = [F.col(k) for k in keys]
+    ordered = (
+        df.orderBy(*key_cols, *order)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_MID, F.monotonically_increasing_id())
+    )
+    renamed = {k: f"__seq_k{i}" for i, k in enumerate(keys)}
+    stats = ordered.groupBy(*keys, _PID).agg(
+        F.count(F.lit(1)).alias("__seq_n"), F.min(_MID).alias("__seq_first")
+    )
+    stats = stats.select(
+        *[F.col(k).alias(renamed[k]) for k in keys],
+        F.col(_PID).alias("__seq_p"),
+        "__seq_n",
+        "__seq_first",
+    )
+    before = (
+        Window.partitionBy(*renamed.values())
+        .orderBy("__seq_p")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    stats = stats.withColumn("__seq_before", F.coalesce(F.sum("__seq_n").over(before), F.lit(0)))
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(_PID) == F.col("__seq_p")]
+    joined = ordered.join(stats, cond, "inner")
+    number = F.col("__seq_before") + F.col(_MID) - F.col("__seq_first") + 1
+    return joined.select(*df.columns, number.cast("int").alias(name))
