@@ -59,3 +59,11 @@ def first_period_covering(start, process_date) -> Column:
     c = calendar_months(start, x)
     j = F.when(F.add_months(start, c) > x, c).otherwise(c + 1)
     return F.greatest(F.lit(0), j - 1)
+
+
+def age_in_months(cohort, d) -> Column:
+    """``max(0, calendar months from cohort to d)``; NULL when either is NULL."""
+    months = calendar_months(cohort, d)
+    return F.when(months.isNull(), F.lit(None).cast("int")).otherwise(
+        F.greatest(F.lit(0), months).cast("int")
+    )

@@ -230,9 +230,14 @@ def written_revenue_allocation(txns: DataFrame, targets: DataFrame) -> DataFrame
         "process_date",
         "premium",
         from_cents(revenue).alias("revenue"),
+        "feed",
+        "effective_date",
     )
 
 
+ALLOCATION_COLUMNS = ["policy_id", "row_no", "src_seq", "txn_type", "process_date", "premium", "revenue"]
+
+
 def restate_commission(
     allocation: DataFrame, targets: DataFrame, dimension: DataFrame, settings: Settings = DEFAULT
 ) -> DataFrame:
@@ -322,3 +327,98 @@ def movement_buckets(
         "feed", "src_seq", movement.alias("movement"), bucket.alias("product_bucket"),
         *[c for c in normalized_wide.columns if c not in ("feed", "src_seq")],
     )
+
+
+PREMIUM_LEDGER_COLUMNS = [
+    "policy_id", "row_no", "src_seq", "feed", "raw_type", "txn_type", "effective_date",
+    "process_date", "accounting_date", "premium", "revenue", "commission_expense", "billing_type",
+    "product", "customer_id", "contract_type", "policy_effective_date", "cohort_month", "movement",
+    "product_bucket",
+]
+
+
+def premium_ledger(
+    dimension: DataFrame,
+    allocation: DataFrame,
+    restated: DataFrame,
+    projected: DataFrame,
+    settings: Settings = DEFAULT,
+) -> tuple[DataFrame, DataFrame]:
+    """The finished written premium ledger and the rows quarantined for unknown codes.
+
+    Rows are each policy's written rows with their allocated revenue; the
+    primary carrier's revenue is restated and carries the commission expense.
+    Types are canonical (extra registers of a policy demoted), dates are
+    accounting dates, and policy attributes and movement buckets are attached.
+    Projected audits are appended. Flat cancels never reach the dimension.
+    """
+    rows = allocation.withColumn("policy_key", F.col("policy_id")).withColumnRenamed("txn_type", "raw_type")
+    rows = classify_types(rows, settings)
+    quarantined = rows.where(F.col("txn_type").isNull()).select(
+        "policy_id", "row_no", "src_seq", "feed", "raw_type"
+    )
+    rows = rows.where(F.col("txn_type").isNotNull())
+    rest = restated.select(
+        "policy_id", "row_no", F.col("revenue").alias("__restated"), "commission_expense"
+    )
+    rows = rows.join(rest, ["policy_id", "row_no"], "left")
+    rows = rows.withColumn(
+        "revenue", F.coalesce(F.col("__restated"), F.col("revenue").cast(RATE_AMOUNT)).cast(RATE_AMOUNT)
+    )
+    dim = dimension.select(
+        "policy_id",
+        "billing_type",
+        "product",
+        "customer_id",
+        "contract_type",
+        F.col("effective_date").alias("policy_effective_date"),
+        "cohort_month",
+    )
+    rows = rows.join(dim, "policy_id", "inner")
+    opening = F.col("txn_type").isin("REGISTER", "REINSTATE")
+    ctype = F.col("contract_type")
+    movement = (
+        F.when(opening & (ctype == "NEW"), F.lit("New"))
+        .when((opening & (ctype == "RENEWAL")) | ctype.isNull(), F.lit("Renewal"))
+        .when(zero_if_null(F.col("premium")) > 0, F.lit("Expansion"))
+        .otherwise(F.lit("Churn"))
+    )
+    bucket = F.when(F.col("product") == settings.wc_product, F.lit("WC")).otherwise(F.lit("Cross"))
+    rows = rows.withColumn("movement", movement).withColumn("product_bucket", bucket)
+    written = rows.select(
+        *[
+            F.col(c).cast(RATE_AMOUNT).alias(c) if c in ("revenue", "commission_expense")
+            else F.col(c)
+            for c in PREMIUM_LEDGER_COLUMNS
+        ]
+    )
+    proj = projected.join(
+        dimension.select(
+            "policy_id", "billing_type", "product", "contract_type",
+            F.col("effective_date").alias("policy_effective_date"),
+        ),
+        "policy_id",
+        "left",
+    ).select(
+        "policy_id",
+        F.lit(None).cast("int").alias("row_no"),
+        F.lit(None).cast("bigint").alias("src_seq"),
+        F.lit("projection").alias("feed"),
+        F.col("txn_type").alias("raw_type"),
+        "txn_type",
+        "effective_date",
+        "process_date",
+        "accounting_date",
+        r2(F.col("amount")).alias("premium"),
+        F.col("revenue").cast(RATE_AMOUNT).alias("revenue"),
+        F.lit(None).cast(RATE_AMOUNT).alias("commission_expense"),
+        "billing_type",
+        F.coalesce(F.col("product"), F.lit(settings.wc_product)).alias("product"),
+        "customer_id",
+        "contract_type",
+        F.coalesce(F.col("policy_effective_date"), F.col("effective_date")).alias("policy_effective_date"),
+        "cohort_month",
+        "movement",
+        "product_bucket",
+    )
+    return written.unionByName(proj), quarantined

@@ -12,8 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from accrue.config import DEFAULT, Settings
-from accrue.operators import earning, ledger, policies
+from accrue.operators import audits, cohorts, customers, earning, ledger, policies
 from accrue.operators import amortization as am
+from accrue.session import stage
 from accrue.sources.landed import Sources
 
 
@@ -27,14 +28,16 @@ class ModelParts:
     @cached_property
     def dimension_wide(self) -> DataFrame:
         s = self.src
-        return policies.policy_dimension_wide(
-            s.policies, s.loans, s.primary_txns, s.other_txns, self.settings
+        return stage(
+            policies.policy_dimension_wide(s.policies, s.loans, s.primary_txns, s.other_txns, self.settings)
         )
 
     @cached_property
     def txns(self) -> DataFrame:
         s = self.src
-        return ledger.policy_transactions(self.dimension_wide, s.primary_txns, s.other_txns, self.settings)
+        return stage(
+            ledger.policy_transactions(self.dimension_wide, s.primary_txns, s.other_txns, self.settings)
+        )
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -42,7 +45,7 @@ class ModelParts:
 
     @cached_property
     def allocation(self) -> DataFrame:
-        return ledger.written_revenue_allocation(self.txns, self.targets)
+        return stage(ledger.written_revenue_allocation(self.txns, self.targets))
 
     @cached_property
     def earned(self) -> DataFrame:
@@ -53,6 +56,70 @@ class ModelParts:
         s = self.src
         return ledger.normalized_transactions_wide(s.primary_txns, s.other_txns, self.settings)
 
+    @cached_property
+    def normalized_known(self) -> DataFrame:
+        return self.normalized_wide.where("txn_type IS NOT NULL")
+
+    @cached_property
+    def restated(self) -> DataFrame:
+        return ledger.restate_commission(self.allocation, self.targets, self.dimension_wide, self.settings)
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        return policies.customer_cohorts(policies.scope_policies(self.src.policies, self.settings))
+
+    @cached_property
+    def status(self) -> DataFrame:
+        return policies.customer_status(policies.scope_policies(self.src.policies, self.settings))
+
+    @cached_property
+    def populations(self) -> DataFrame:
+        return audits.audit_populations(self.src.policies, self.src.audits, self.settings)
+
+    @cached_property
+    def projected(self) -> DataFrame:
+        return audits.projected_audits(self.populations, self.src.primary_txns, self.cohorts, self.settings)
+
+    @cached_property
+    def premium_and_quarantine(self):
+        written, quarantined = ledger.premium_ledger(
+            self.dimension_wide, self.allocation, self.restated, self.projected, self.settings
+        )
+        return stage(written), quarantined
+
+    @cached_property
+    def premium_ledger(self) -> DataFrame:
+        return self.premium_and_quarantine[0]
+
+    @cached_property
+    def customer_rows(self) -> DataFrame:
+        return customers.rows_with_policy(self.normalized_known, self.dimension_wide, self.settings)
+
+    @cached_property
+    def bind_cancel(self) -> DataFrame:
+        return customers.bind_cancel_events(self.customer_rows)
+
+    @cached_property
+    def non_renewals(self) -> DataFrame:
+        return customers.non_renewals(self.customer_rows, self.status, self.bind_cancel)
+
+    @cached_property
+    def cohort_chain(self) -> DataFrame:
+        return stage(cohorts.renewal_chain(self.premium_ledger.where("feed <> 'projection'")))
+
+    @cached_property
+    def rolled(self):
+        rows, moved = cohorts.roll_audits_forward(self.premium_ledger, self.cohort_chain)
+        return stage(rows), moved
+
+    @cached_property
+    def end_entries(self) -> DataFrame:
+        return cohorts.end_policy_entries(self.rolled[0], self.cohort_chain, self.dimension_wide)
+
+    @cached_property
+    def cohort_ledger(self) -> DataFrame:
+        return cohorts.cohort_premium(self.rolled[0], self.end_entries)
+
 
 def policy_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancel-adjusted expiry and calendar-month term of every policy."""
@@ -100,7 +167,7 @@ def coverage_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def written_revenue_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each policy's revenue target spread over its written rows."""
-    return ModelParts(spark, source_dir).allocation
+    return ModelParts(spark, source_dir).allocation.select(*ledger.ALLOCATION_COLUMNS)
 
 
 def restate_commission(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,3 +203,66 @@ def dq_schedule_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         "'wc_amortized' AS check", "key_value", "expected", "actual"
     )
     return policy_gaps.unionByName(wc)
+
+
+def audit_populations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finished policies split into verified and unverified audits."""
+    return ModelParts(spark, source_dir).populations
+
+
+def audit_change_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average rate by which verified audits changed premium, up and down."""
+    parts = ModelParts(spark, source_dir)
+    return audits.audit_change_rates(parts.populations, parts.src.primary_txns)
+
+
+def projected_audits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated audits for finished, unverified contracts with no booked audit."""
+    return ModelParts(spark, source_dir).projected
+
+
+def premium_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The finished written premium ledger, projected audits included."""
+    return ModelParts(spark, source_dir).premium_ledger
+
+
+def bind_cancel_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, the first binding transaction and the last cancellation."""
+    return ModelParts(spark, source_dir).bind_cancel
+
+
+def non_renewals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-renewal events of inactive customers that never cancelled."""
+    return ModelParts(spark, source_dir).non_renewals
+
+
+def customer_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer lifecycle events with age in months since the cohort."""
+    parts = ModelParts(spark, source_dir)
+    return customers.customer_events(parts.bind_cancel, parts.status, parts.non_renewals, parts.cohorts)
+
+
+def renewal_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each policy's place in its customer's renewal chain, per product."""
+    parts = ModelParts(spark, source_dir)
+    return cohorts.renewal_chain(parts.customer_rows)
+
+
+def roll_audits_forward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit rows of renewed policies moved onto the successor policy and date."""
+    return ModelParts(spark, source_dir).rolled[1]
+
+
+def end_policy_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One End Policy row per policy reversing its total."""
+    return ModelParts(spark, source_dir).end_entries
+
+
+def cohort_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cohort ledger with ages since each customer's cohort month."""
+    return ModelParts(spark, source_dir).cohort_ledger
+
+
+def cohort_policy_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per policy, its first opening row and its End Policy row, with ages."""
+    return cohorts.cohort_policy_events(ModelParts(spark, source_dir).cohort_ledger)

@@ -55,3 +55,22 @@ def cut_lineage(spark: SparkSession, df):
             spark.sparkContext.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def stage(df):
+    """Mark a result that several later steps reuse.
+
+    With a shared checkpoint folder the result is checkpointed lazily: it is
+    written there when first computed, later steps read it back, and both the
+    lineage and the logical plan stop at it, so executor loss does not recompute
+    the steps before it and the plans built on top of it stay small. Without a
+    checkpoint folder it is persisted (memory, spilling to disk).
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    persisted = df.persist()
+    if not folder:
+        return persisted
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return persisted.checkpoint(eager=False)
