@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from accrue.config import DEFAULT, Settings
-from accrue.operators import audits, cohorts, customers, earning, ledger, policies
+from accrue.operators import audits, cohorts, customers, earning, ledger, policies, quality, sales, books
 from accrue.operators import amortization as am
 from accrue.session import stage
 from accrue.sources.landed import Sources
@@ -266,3 +266,74 @@ def cohort_premium(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_policy_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per policy, its first opening row and its End Policy row, with ages."""
     return cohorts.cohort_policy_events(ModelParts(spark, source_dir).cohort_ledger)
+
+
+def dq_missing_related(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled policies without a cancel row, policies without rows, contracts without a start."""
+    parts = ModelParts(spark, source_dir)
+    s = parts.src
+    terms = policies.policy_terms(s.policies, s.primary_txns, s.other_txns, parts.settings)
+    return quality.missing_related(
+        s.policies,
+        terms,
+        parts.dimension_wide,
+        parts.targets,
+        audits.contracts_without_start(parts.populations, s.primary_txns),
+    )
+
+
+def dq_unmapped_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction types, payment plans and lead stages outside the code lists; NULL premiums."""
+    s = Sources(spark, source_dir)
+    return quality.unmapped_values(s.primary_txns, s.other_txns, s.policies, s.leads)
+
+
+def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys that must be unique but repeat: contract headers, record ids and landing order."""
+    s = Sources(spark, source_dir)
+    checks = [
+        quality.duplicate_keys(quality.contract_headers(s.primary_txns), ["contract_id"], "contract_headers"),
+        quality.duplicate_keys(s.policies, ["policy_id"], "policies"),
+        quality.duplicate_keys(s.other_txns, ["record_id"], "other_txns"),
+        quality.duplicate_keys(s.primary_txns, ["src_seq"], "primary_txns"),
+        quality.duplicate_keys(s.loans, ["loan_number"], "loans"),
+        quality.duplicate_keys(s.payments, ["payment_id"], "payments"),
+        quality.duplicate_keys(s.deals, ["deal_id"], "deals"),
+        quality.duplicate_keys(s.leads, ["lead_id"], "leads"),
+    ]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def deal_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly count and amount of new-business and renewal deals."""
+    return sales.deal_bookings(Sources(spark, source_dir).deals)
+
+
+def deal_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deals of the chosen pipelines by effective year, month and type."""
+    return sales.deal_counts(Sources(spark, source_dir).deals)
+
+
+def lost_lead_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last real stage of each lost lead."""
+    s = Sources(spark, source_dir)
+    return sales.lost_lead_stage(s.leads, s.lead_history)
+
+
+def lead_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leads by effective month, created month and funnel step."""
+    s = Sources(spark, source_dir)
+    return sales.lead_funnel(s.leads, s.lead_history)
+
+
+def ledger_expenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly general-ledger expenses by department and model line."""
+    return books.ledger_expenses(Sources(spark, source_dir).gl)
+
+
+def balance_sheet_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly balance-sheet movement by account type."""
+    return books.balance_sheet_movements(Sources(spark, source_dir).gl)
