@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from accrue.config import DEFAULT, Settings
 from accrue.operators import amortization as am
 from accrue.operators import fees, monthly, riders
+from accrue.session import stage
 from accrue.sources.landed import Sources
 
 
@@ -34,35 +35,35 @@ class ReportParts:
 
     @cached_property
     def rider_annual(self) -> DataFrame:
-        return riders.rider_annual_premium(self.src.payments, self.src.policies, self.settings)
+        return stage(riders.rider_annual_premium(self.src.payments, self.src.policies, self.settings))
 
     @cached_property
     def rider_written(self) -> DataFrame:
-        return riders.rider_written_premium(self.rider_annual, self.src.primary_txns)
+        return stage(riders.rider_written_premium(self.rider_annual, self.src.primary_txns))
 
     @cached_property
     def rider_earned(self) -> DataFrame:
-        return riders.rider_earned_premium(self.rider_annual, self.src.primary_txns, self.settings)
+        return stage(riders.rider_earned_premium(self.rider_annual, self.src.primary_txns, self.settings))
 
     @cached_property
     def wc_written(self) -> DataFrame:
-        return am.wc_written_premium(self.src.primary_txns)
+        return stage(am.wc_written_premium(self.src.primary_txns))
 
     @cached_property
     def wc_earned(self) -> DataFrame:
-        return am.wc_earned_premium(self.src.primary_txns, self.settings)
+        return stage(am.wc_earned_premium(self.src.primary_txns, self.settings))
 
     @cached_property
     def commission_earned(self) -> DataFrame:
-        return am.commission_earned(self.src.rating, self.src.primary_txns, self.settings)
+        return stage(am.commission_earned(self.src.rating, self.src.primary_txns, self.settings))
 
     @cached_property
     def written_revenue(self) -> DataFrame:
-        return monthly.written_revenue_monthly(self.src.rating, self.rider_written, self.settings)
+        return stage(monthly.written_revenue_monthly(self.src.rating, self.rider_written, self.settings))
 
     @cached_property
     def earned_totals(self) -> DataFrame:
-        return monthly.earned_totals(self.wc_earned, self.rider_earned, self.commission_earned, self.settings)
+        return stage(monthly.earned_totals(self.wc_earned, self.rider_earned, self.commission_earned, self.settings))
 
 
 def contract_anchors(spark: SparkSession, source_dir: str) -> DataFrame:
