@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from accrue.functions.money import rdiv
+from accrue.functions.money import rdiv_small
 
 
 def month_start(d) -> Column:
@@ -34,7 +34,7 @@ def month_offset(start, d, days_per_month: Decimal) -> Column:
     """
     num, den = Decimal(days_per_month).as_integer_ratio()
     days = F.datediff(d, start)
-    rounded = rdiv(days * F.lit(den), F.lit(num)).cast("int")
+    rounded = rdiv_small(days.cast("bigint") * F.lit(den), F.lit(num)).cast("int")
     return F.when(days.isNull(), F.lit(None).cast("int")).otherwise(F.greatest(F.lit(0), rounded))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from accrue.config import CONTRACT_CANCEL_CODES, DEFAULT, Settings
 from accrue.functions.dates import days_in_month, month_offset, month_start
-from accrue.functions.money import MONEY, cents, from_cents, rdiv, whole, zero_if_null
+from accrue.functions.money import MONEY, cents_long, from_cents_long, rdiv_small, zero_if_null
 
 
 def contract_counts(primary: DataFrame) -> DataFrame:
@@ -74,38 +74,40 @@ def stub_amortize(
     Amounts are exact rationals in cents: the base is ``base_num / den`` and
     the final amount ``final_num / den``. Adds ``offset``, ``period`` (first
     day of the month of ``start + offset months``) and ``amount`` (money).
-    ``s > e`` gives no rows; ``e = 0`` gives only the stub.
+    ``s > e`` gives no rows; ``e = 0`` gives only the stub. Numerators are
+    whole numbers below 2^53 (cents, or cents times a rate in hundredths),
+    so the arithmetic runs on longs.
     """
     staged = df.select(
         "*",
         start.alias("__p"),
         first_offset.alias("__s"),
         last_offset.alias("__e"),
-        whole(base_num).alias("__a"),
-        whole(final_num).alias("__f"),
-        whole(den).alias("__den"),
+        base_num.cast("bigint").alias("__a"),
+        final_num.cast("bigint").alias("__f"),
+        den.cast("bigint").alias("__den"),
     ).where(
         F.col("__p").isNotNull()
         & F.col("__s").isNotNull()
         & F.col("__e").isNotNull()
         & (F.col("__s") <= F.col("__e"))
     )
-    m = rdiv(F.col("__a"), F.col("__den") * 12)  # r2(a / 12), cents
+    m = rdiv_small(F.col("__a"), F.col("__den") * 12)  # r2(a / 12), cents
     dim = days_in_month(F.col("__p"))
-    frac = rdiv((dim - F.dayofmonth(F.col("__p"))) * 100, dim)  # r2 of the first-month share, hundredths
-    stub = rdiv(F.col("__m") * F.col("__frac"), F.lit(100))
+    frac = rdiv_small((dim - F.dayofmonth(F.col("__p"))) * 100, dim)  # r2 of the first-month share, hundredths
+    stub = rdiv_small(F.col("__m") * F.col("__frac"), F.lit(100))
     staged = staged.withColumn("__m", m).withColumn("__frac", frac).withColumn("__stub", stub)
     exploded = staged.withColumn("offset", F.explode(F.sequence(F.col("__s"), F.col("__e"))))
     i, s, e = F.col("offset"), F.col("__s"), F.col("__e")
     earlier = F.when(s == 0, F.col("__stub")).otherwise(F.lit(0)) + F.col("__m") * (
         e - F.greatest(s, F.lit(1))
     )
-    true_up = rdiv(F.col("__f") - whole(earlier) * F.col("__den"), F.col("__den"))
+    true_up = rdiv_small(F.col("__f") - earlier * F.col("__den"), F.col("__den"))
     amount_cents = (
         F.when(i == 0, F.col("__stub")).when(i < e, F.col("__m")).otherwise(true_up)
     )
     out = exploded.withColumn("period", month_start(F.add_months(F.col("__p"), i))).withColumn(
-        "amount", from_cents(amount_cents)
+        "amount", from_cents_long(amount_cents)
     )
     return out.drop("__p", "__s", "__e", "__a", "__f", "__den", "__m", "__frac", "__stub")
 
@@ -128,7 +130,7 @@ def wc_amortized_rows(
         F.col("cancel_date").isNotNull(),
         month_offset(p, F.col("cancel_date"), settings.days_per_month),
     ).otherwise(F.lit(12))
-    amount = cents(F.col("premium"))
+    amount = cents_long(F.col("premium"))
     return stub_amortize(rows, p, s, e, amount, amount, F.lit(1))
 
 
@@ -154,7 +156,7 @@ def commission_amortized_rows(
         month_offset(p, F.col("cancel_date"), settings.days_per_month),
     ).otherwise(F.lit(12))
     # premium * pct / 100 in cents is cents(premium) * (100 * pct) / 10^4
-    num = cents(F.col("premium")) * whole(F.col("commission_pct") * 100)
+    num = cents_long(F.col("premium")) * (F.col("commission_pct") * 100).cast("bigint")
     return stub_amortize(rows, p, s, e, num, num, F.lit(10_000))
 
 

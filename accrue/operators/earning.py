@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accrue.functions.dates import first_period_covering
-from accrue.functions.money import WHOLE, cents, from_cents, rdiv, whole, zero_if_null
+from accrue.functions.money import cents, cents_long, from_cents, from_cents_long, rdiv, rdiv_small, whole, zero_if_null
 from accrue.functions.sequencing import number_within
 from accrue.operators.policies import contains
 
@@ -72,7 +72,7 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
     ).where(F.col("i0") < F.col("n_periods"))
     increments = (
         dated.groupBy("policy_id", "i0")
-        .agg(F.sum(cents(zero_if_null(F.col("premium")))).cast(WHOLE).alias("amt"))
+        .agg(F.sum(cents_long(zero_if_null(F.col("premium")))).alias("amt"))
         .groupBy("policy_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("i0", "amt"))).alias("inc"))
     )
@@ -81,34 +81,33 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
         pol.join(n_special, "policy_id", "left")
         .join(increments, "policy_id", "left")
         .withColumn("n_special", F.coalesce(F.col("n_special"), F.lit(0)))
-        .withColumn("t_c", cents(F.col("total_premium")))
-        .withColumn("r_c", cents(F.col("revenue_target")))
+        .withColumn("t_c", cents_long(F.col("total_premium")))
+        .withColumn("r_c", cents_long(F.col("revenue_target")))
     )
 
-    zero = F.lit(0).cast(WHOLE)
+    # The fold carries only what the recurrence needs: premium known so far
+    # (W) and premium earned so far (S), both in cents. Each month records its
+    # numerator W - S, so revenue can be derived afterwards outside the fold.
+    zero = F.lit(0).cast("bigint")
     init = F.struct(
         zero.alias("W"),
         zero.alias("S"),
-        zero.alias("SR"),
-        F.array().cast("array<struct<i:int,prem:decimal(38,0),rev:decimal(38,0)>>").alias("out"),
+        F.array().cast("array<struct<i:int,n:bigint,prem:bigint>>").alias("out"),
     )
 
     def step(acc, i):
-        w = whole(acc["W"] + F.coalesce(F.element_at(F.col("inc"), i), zero))
-        d = F.greatest(F.lit(1), F.lit(12) - i)
-        n = whole(w - acc["S"])
+        w = acc["W"] + F.coalesce(F.element_at(F.col("inc"), i), zero)
+        n = w - acc["S"]
         last = (i == F.col("n_periods") - 1) & (F.col("n_special") == 0)
-        prem = whole(F.when(last, F.col("t_c") - acc["S"]).otherwise(rdiv(n, d)))
-        rev = whole(
-            F.when(last, F.col("r_c") - acc["SR"])
-            .when(F.col("t_c") == 0, zero)
-            .otherwise(rdiv(n * F.col("r_c"), F.col("t_c") * d))
+        prem = F.when(last, F.col("t_c") - acc["S"]).otherwise(
+            rdiv_small(n, F.greatest(F.lit(1), F.lit(12) - i))
         )
         return F.struct(
             w.alias("W"),
-            whole(acc["S"] + prem).alias("S"),
-            whole(acc["SR"] + rev).alias("SR"),
-            F.array_append(acc["out"], F.struct(i.cast("int").alias("i"), prem.alias("prem"), rev.alias("rev"))).alias("out"),
+            (acc["S"] + prem).alias("S"),
+            F.array_append(
+                acc["out"], F.struct(i.cast("int").alias("i"), n.alias("n"), prem.alias("prem"))
+            ).alias("out"),
         )
 
     months = F.when(
@@ -116,18 +115,32 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
     ).otherwise(F.array().cast("array<int>"))
     folded = pol.withColumn("__acc", F.aggregate(months, init, step))
 
-    periods = folded.select(
-        "policy_id", "start", F.explode("__acc.out").alias("__o")
-    ).select(
+    exploded = folded.select(
+        "policy_id", "start", "n_periods", "n_special", "t_c", "r_c", F.explode("__acc.out").alias("__o")
+    )
+    d = F.greatest(F.lit(1), F.lit(12) - F.col("__o.i"))
+    share = F.when(F.col("t_c") == 0, F.lit(0)).otherwise(
+        rdiv(whole(F.col("__o.n")) * F.col("r_c"), whole(F.col("t_c")) * d)
+    )
+    exploded = exploded.withColumn("__rev", share.cast("bigint")).withColumn(
+        "__last", (F.col("__o.i") == F.col("n_periods") - 1) & (F.col("n_special") == 0)
+    )
+    period_rev = exploded.groupBy("policy_id").agg(
+        F.sum(F.when(F.col("__last"), F.lit(0)).otherwise(F.col("__rev"))).alias("__earlier_rev"),
+        F.sum("__rev").alias("__all_rev"),
+        F.max(F.col("__last").cast("int")).alias("__has_last"),
+    )
+    exploded = exploded.join(period_rev, "policy_id", "inner")
+    rev = F.when(F.col("__last"), F.col("r_c") - F.col("__earlier_rev")).otherwise(F.col("__rev"))
+    periods = exploded.select(
         "policy_id",
         (F.col("__o.i") + 1).cast("int").alias("row_no"),
         F.lit("period").alias("kind"),
         F.lit(None).cast("string").alias("txn_type"),
         F.add_months(F.col("start"), F.col("__o.i")).alias("accounting_date"),
-        from_cents(F.col("__o.prem")).alias("premium"),
-        from_cents(F.col("__o.rev")).alias("revenue"),
+        from_cents_long(F.col("__o.prem")).alias("premium"),
+        from_cents_long(rev).alias("revenue"),
     )
-
     earned_so_far = folded.select(
         "policy_id",
         "n_periods",
@@ -135,8 +148,12 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
         "t_c",
         "r_c",
         F.col("__acc.S").alias("S"),
-        F.col("__acc.SR").alias("SR"),
-    )
+    ).join(period_rev.drop("__earlier_rev"), "policy_id", "left")
+    # revenue earned by the periods: R when the last period took the remainder
+    earned_so_far = earned_so_far.withColumn(
+        "SR",
+        F.when(F.col("__has_last") == 1, F.col("r_c")).otherwise(F.coalesce(F.col("__all_rev"), F.lit(0))),
+    ).drop("__has_last", "__all_rev")
     specials = number_within(
         txns.where(special),
         ["policy_id"],

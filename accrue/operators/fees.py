@@ -96,7 +96,7 @@ def statement_balance(statement: DataFrame, start: str | None = None, end: str |
 
 def parse_amount_text(col) -> F.Column:
     """Text such as ``1,234.50`` as money; blanks and junk become NULL."""
-    return F.try_cast(F.regexp_replace(F.trim(col), ",", ""), MONEY)
+    return F.regexp_replace(F.trim(col), ",", "").try_cast(MONEY)
 
 
 def unpaid_installments(

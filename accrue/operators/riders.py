@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from accrue.config import DEFAULT, Settings
 from accrue.functions.dates import month_offset, month_start
-from accrue.functions.money import MONEY, cents, dec, from_cents, rdiv
+from accrue.functions.money import MONEY, cents, cents_long, dec, from_cents, rdiv
 from accrue.operators.amortization import contract_anchors, monthly_sum, stub_amortize
 from accrue.operators.ledger import latest_by
 from accrue.operators.policies import contains
@@ -141,7 +141,7 @@ def rider_amortized_rows(annual: DataFrame, primary: DataFrame, settings: Settin
         month_offset(p, F.col("cancel_date"), settings.days_per_month),
     ).otherwise(F.lit(12))
     return stub_amortize(
-        rows, p, F.lit(0), e, cents(F.col("annual_premium")), cents(F.col("final")), F.lit(1)
+        rows, p, F.lit(0), e, cents_long(F.col("annual_premium")), cents_long(F.col("final")), F.lit(1)
     )
 
 

@@ -56,7 +56,7 @@ def read_deal_pages(
         )
         if typ == "boolean":
             value = F.lower(value) == "true"
-        cols.append(F.try_cast(value, typ).alias(name) if typ not in ("string", "boolean") else value.alias(name))
+        cols.append(value.try_cast(typ).alias(name) if typ not in ("string", "boolean") else value.alias(name))
     cols.append(F.try_to_timestamp(F.col("r.createdAt")).alias("created_at"))
     return deals.select(*cols)
 

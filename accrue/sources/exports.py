@@ -70,7 +70,7 @@ def read_record_export(
         value = blank_to_null(value)
         if typ == "boolean":
             value = F.lower(value) == "true"
-        cols.append(F.try_cast(value, typ).alias(col) if typ != "string" else value.alias(col))
+        cols.append(value.try_cast(typ).alias(col) if typ not in ("string", "boolean") else value.alias(col))
     if "src_seq" in dict(SCHEMAS[table]):
         cols.append((F.lit(seq_base) + F.monotonically_increasing_id()).alias("src_seq"))
     return raw.select(*cols)
