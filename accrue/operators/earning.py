@@ -2,9 +2,11 @@
 
 Month ``i`` earns the premium known to be written before the month ends, less
 what earlier months already earned, divided by the months left in the year.
-Because each month's rounded amount feeds the next, this is a true recurrence:
-it is folded with ``aggregate`` over an array holding one entry per coverage
-month of the policy (bounded by the term, never by the number of rows).
+Because each month's rounded amount feeds the next, this is a true recurrence.
+It runs as one code-generated projection per month for terms up to
+``UNROLLED_MONTHS`` and is folded with ``aggregate`` over the policy's months
+for longer terms; either way its size is bounded by the term, never by the
+number of rows.
 Transactions are first reduced to "premium first known in month i" with a
 partial-then-final aggregation, so a policy with many rows costs no more in
 the fold than one with a few. Audit and flat-cancel rows are earned at once;
@@ -13,7 +15,7 @@ they are numbered with the skew-safe ``number_within``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrue.functions.dates import first_period_covering
@@ -43,6 +45,76 @@ def is_special(type_col) -> F.Column:
     return contains(type_col, "AUDIT") | contains(type_col, "FLAT")
 
 
+# Policies with at most this many coverage months run the recurrence as
+# unrolled column expressions (code-generated); longer terms use the fold.
+UNROLLED_MONTHS = 24
+
+_OUT_COLS = ["policy_id", "start", "n_periods", "n_special", "t_c", "r_c"]
+
+
+def _month_premium(i: int, s_i, w_i):
+    last = (F.col("n_periods") - 1 == i) & (F.col("n_special") == 0)
+    return F.when(last, F.col("t_c") - s_i).otherwise(rdiv_small(w_i - s_i, F.lit(max(1, 12 - i))))
+
+
+def unrolled_months(pol: DataFrame, months: int) -> DataFrame:
+    """Month-by-month premium for policies with at most ``months`` periods.
+
+    Each month is a separate projection over long columns: premium known so
+    far ``w_i``, premium earned before the month ``s_i`` and the month's
+    premium ``p_i``. Returns one row per policy month with ``__o`` =
+    (i, n = w_i - s_i, prem = p_i).
+    """
+    zero = F.lit(0).cast("bigint")
+    df = pol.withColumns({"__w_prev": zero, "__s0": zero})
+    for i in range(months):
+        inc = F.coalesce(F.element_at(F.col("inc"), F.lit(i)), zero)
+        prev = F.col("__w_prev") if i == 0 else F.col(f"__w{i - 1}")
+        df = df.withColumn(f"__w{i}", prev + inc)
+        df = df.withColumn(f"__p{i}", _month_premium(i, F.col(f"__s{i}"), F.col(f"__w{i}")))
+        df = df.withColumn(f"__s{i + 1}", F.col(f"__s{i}") + F.col(f"__p{i}"))
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("i"),
+                (F.col(f"__w{i}") - F.col(f"__s{i}")).alias("n"),
+                F.col(f"__p{i}").alias("prem"),
+            )
+            for i in range(months)
+        ]
+    )
+    out = df.select(*_OUT_COLS, F.explode(cells).alias("__o"))
+    return out.where(F.col("__o.i") < F.col("n_periods"))
+
+
+def folded_months(pol: DataFrame) -> DataFrame:
+    """The same recurrence folded with ``aggregate`` over each policy's months (any term)."""
+    zero = F.lit(0).cast("bigint")
+    init = F.struct(
+        zero.alias("W"),
+        zero.alias("S"),
+        F.array().cast("array<struct<i:int,n:bigint,prem:bigint>>").alias("out"),
+    )
+
+    def step(acc, i):
+        w = acc["W"] + F.coalesce(F.element_at(F.col("inc"), i), zero)
+        last = (i == F.col("n_periods") - 1) & (F.col("n_special") == 0)
+        prem = F.when(last, F.col("t_c") - acc["S"]).otherwise(
+            rdiv_small(w - acc["S"], F.greatest(F.lit(1), F.lit(12) - i))
+        )
+        return F.struct(
+            w.alias("W"),
+            (acc["S"] + prem).alias("S"),
+            F.array_append(
+                acc["out"], F.struct(i.cast("int").alias("i"), (w - acc["S"]).alias("n"), prem.alias("prem"))
+            ).alias("out"),
+        )
+
+    months = F.sequence(F.lit(0), F.col("n_periods") - 1)
+    folded = pol.withColumn("__acc", F.aggregate(months, init, step))
+    return folded.select(*_OUT_COLS, F.explode("__acc.out").alias("__o"))
+
+
 def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFrame) -> DataFrame:
     """Earned rows of every policy with targets.
 
@@ -85,39 +157,9 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
         .withColumn("r_c", cents_long(F.col("revenue_target")))
     )
 
-    # The fold carries only what the recurrence needs: premium known so far
-    # (W) and premium earned so far (S), both in cents. Each month records its
-    # numerator W - S, so revenue can be derived afterwards outside the fold.
-    zero = F.lit(0).cast("bigint")
-    init = F.struct(
-        zero.alias("W"),
-        zero.alias("S"),
-        F.array().cast("array<struct<i:int,n:bigint,prem:bigint>>").alias("out"),
-    )
-
-    def step(acc, i):
-        w = acc["W"] + F.coalesce(F.element_at(F.col("inc"), i), zero)
-        n = w - acc["S"]
-        last = (i == F.col("n_periods") - 1) & (F.col("n_special") == 0)
-        prem = F.when(last, F.col("t_c") - acc["S"]).otherwise(
-            rdiv_small(n, F.greatest(F.lit(1), F.lit(12) - i))
-        )
-        return F.struct(
-            w.alias("W"),
-            (acc["S"] + prem).alias("S"),
-            F.array_append(
-                acc["out"], F.struct(i.cast("int").alias("i"), n.alias("n"), prem.alias("prem"))
-            ).alias("out"),
-        )
-
-    months = F.when(
-        F.col("n_periods") > 0, F.sequence(F.lit(0), F.col("n_periods") - 1)
-    ).otherwise(F.array().cast("array<int>"))
-    folded = pol.withColumn("__acc", F.aggregate(months, init, step))
-
-    exploded = folded.select(
-        "policy_id", "start", "n_periods", "n_special", "t_c", "r_c", F.explode("__acc.out").alias("__o")
-    )
+    short = pol.where(F.col("n_periods") <= UNROLLED_MONTHS)
+    long = pol.where(F.col("n_periods") > UNROLLED_MONTHS)
+    exploded = unrolled_months(short, UNROLLED_MONTHS).unionByName(folded_months(long))
     d = F.greatest(F.lit(1), F.lit(12) - F.col("__o.i"))
     share = F.when(F.col("t_c") == 0, F.lit(0)).otherwise(
         rdiv(whole(F.col("__o.n")) * F.col("r_c"), whole(F.col("t_c")) * d)
@@ -125,12 +167,18 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
     exploded = exploded.withColumn("__rev", share.cast("bigint")).withColumn(
         "__last", (F.col("__o.i") == F.col("n_periods") - 1) & (F.col("n_special") == 0)
     )
+    # a policy has at most its term's worth of month rows, so this window is
+    # bounded per key however many transactions the policy has
+    per_policy = Window.partitionBy("policy_id")
+    exploded = exploded.withColumn(
+        "__earlier_rev",
+        F.sum(F.when(F.col("__last"), F.lit(0)).otherwise(F.col("__rev"))).over(per_policy),
+    )
     period_rev = exploded.groupBy("policy_id").agg(
-        F.sum(F.when(F.col("__last"), F.lit(0)).otherwise(F.col("__rev"))).alias("__earlier_rev"),
         F.sum("__rev").alias("__all_rev"),
+        F.sum("__o.prem").alias("S"),
         F.max(F.col("__last").cast("int")).alias("__has_last"),
     )
-    exploded = exploded.join(period_rev, "policy_id", "inner")
     rev = F.when(F.col("__last"), F.col("r_c") - F.col("__earlier_rev")).otherwise(F.col("__rev"))
     periods = exploded.select(
         "policy_id",
@@ -141,19 +189,18 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
         from_cents_long(F.col("__o.prem")).alias("premium"),
         from_cents_long(rev).alias("revenue"),
     )
-    earned_so_far = folded.select(
+    earned_so_far = pol.select(
         "policy_id",
         "n_periods",
         "n_special",
         "t_c",
         "r_c",
-        F.col("__acc.S").alias("S"),
-    ).join(period_rev.drop("__earlier_rev"), "policy_id", "left")
+    ).join(period_rev, "policy_id", "left")
     # revenue earned by the periods: R when the last period took the remainder
     earned_so_far = earned_so_far.withColumn(
         "SR",
         F.when(F.col("__has_last") == 1, F.col("r_c")).otherwise(F.coalesce(F.col("__all_rev"), F.lit(0))),
-    ).drop("__has_last", "__all_rev")
+    ).withColumn("S", F.coalesce(F.col("S"), F.lit(0))).drop("__has_last", "__all_rev")
     specials = number_within(
         txns.where(special),
         ["policy_id"],
