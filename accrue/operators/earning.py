@@ -2,24 +2,24 @@
 
 Month ``i`` earns the premium known to be written before the month ends, less
 what earlier months already earned, divided by the months left in the year.
-Because each month's rounded amount feeds the next, this is a true recurrence.
-It runs as one code-generated projection per month for terms up to
-``UNROLLED_MONTHS`` and is folded with ``aggregate`` over the policy's months
-for longer terms; either way its size is bounded by the term, never by the
-number of rows.
+Because each month's rounded amount feeds the next, this is a true recurrence:
+sequential within a policy, independent across policies. It runs as a
+vectorised numpy kernel in ``mapInPandas`` that steps through the months once
+per Arrow batch and computes all policies of the batch at each step, so its
+cost is bounded by the term, never by the number of rows.
 Transactions are first reduced to "premium first known in month i" with a
 partial-then-final aggregation, so a policy with many rows costs no more in
-the fold than one with a few. Audit and flat-cancel rows are earned at once;
+the kernel than one with a few. Audit and flat-cancel rows are earned at once;
 they are numbered with the skew-safe ``number_within``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accrue.functions.dates import first_period_covering
-from accrue.functions.money import cents, cents_long, from_cents, from_cents_long, rdiv, rdiv_small, whole, zero_if_null
+from accrue.functions.money import cents, cents_long, from_cents, from_cents_long, rdiv, whole, zero_if_null
 from accrue.functions.sequencing import number_within
 from accrue.operators.policies import contains
 
@@ -45,74 +45,121 @@ def is_special(type_col) -> F.Column:
     return contains(type_col, "AUDIT") | contains(type_col, "FLAT")
 
 
-# Policies with at most this many coverage months run the recurrence as
-# unrolled column expressions (code-generated); longer terms use the fold.
-UNROLLED_MONTHS = 24
+_MONTHS_IN = "policy_id string, start date, n_periods int, n_special bigint, t_c bigint, r_c bigint"
+MONTH_ROWS_SCHEMA = _MONTHS_IN + ", i int, prem bigint, rev bigint"
+POLICY_TOTALS_SCHEMA = _MONTHS_IN + ", S bigint, SR bigint"
 
-_OUT_COLS = ["policy_id", "start", "n_periods", "n_special", "t_c", "r_c"]
 
+def _catch_up_kernels():
+    """Vectorised catch-up recurrence, as ``mapInPandas`` functions.
 
-def _month_premium(i: int, s_i, w_i):
-    last = (F.col("n_periods") - 1 == i) & (F.col("n_special") == 0)
-    return F.when(last, F.col("t_c") - s_i).otherwise(rdiv_small(w_i - s_i, F.lit(max(1, 12 - i))))
+    Month ``i`` of a policy depends on the rounded amounts of all earlier
+    months, so the recurrence is sequential per policy but independent across
+    policies. Each Arrow batch holds many policies; the kernel steps through
+    the months once and computes every policy of the batch at each step with
+    numpy. The work per policy is bounded by its term.
 
+    Amounts are whole cents. A batch whose products could pass 2^62 switches
+    to Python integers, so the arithmetic is exact at any size.
 
-def unrolled_months(pol: DataFrame, months: int) -> DataFrame:
-    """Month-by-month premium for policies with at most ``months`` periods.
-
-    Each month is a separate projection over long columns: premium known so
-    far ``w_i``, premium earned before the month ``s_i`` and the month's
-    premium ``p_i``. Returns one row per policy month with ``__o`` =
-    (i, n = w_i - s_i, prem = p_i).
+    The functions are built in a closure so that executors need only numpy
+    and pandas to run them, not this package.
     """
-    zero = F.lit(0).cast("bigint")
-    df = pol.withColumns({"__w_prev": zero, "__s0": zero})
-    for i in range(months):
-        inc = F.coalesce(F.element_at(F.col("inc"), F.lit(i)), zero)
-        prev = F.col("__w_prev") if i == 0 else F.col(f"__w{i - 1}")
-        df = df.withColumn(f"__w{i}", prev + inc)
-        df = df.withColumn(f"__p{i}", _month_premium(i, F.col(f"__s{i}"), F.col(f"__w{i}")))
-        df = df.withColumn(f"__s{i + 1}", F.col(f"__s{i}") + F.col(f"__p{i}"))
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("i"),
-                (F.col(f"__w{i}") - F.col(f"__s{i}")).alias("n"),
-                F.col(f"__p{i}").alias("prem"),
-            )
-            for i in range(months)
-        ]
-    )
-    out = df.select(*_OUT_COLS, F.explode(cells).alias("__o"))
-    return out.where(F.col("__o.i") < F.col("n_periods"))
-
+    import numpy as np
+    import pandas as pd
 
-def folded_months(pol: DataFrame) -> DataFrame:
-    """The same recurrence folded with ``aggregate`` over each policy's months (any term)."""
-    zero = F.lit(0).cast("bigint")
-    init = F.struct(
-        zero.alias("W"),
-        zero.alias("S"),
-        F.array().cast("array<struct<i:int,n:bigint,prem:bigint>>").alias("out"),
-    )
+    def round_div(n, d):
+        # round n / d half to even; d != 0
+        neg = d < 0
+        n = np.where(neg, -n, n)
+        d = np.where(neg, -d, d)
+        q = n // d
+        r = n - q * d
+        up = (2 * r > d) | ((2 * r == d) & (q % 2 == 1))
+        return q + up.astype(np.int64)
 
-    def step(acc, i):
-        w = acc["W"] + F.coalesce(F.element_at(F.col("inc"), i), zero)
-        last = (i == F.col("n_periods") - 1) & (F.col("n_special") == 0)
-        prem = F.when(last, F.col("t_c") - acc["S"]).otherwise(
-            rdiv_small(w - acc["S"], F.greatest(F.lit(1), F.lit(12) - i))
-        )
-        return F.struct(
-            w.alias("W"),
-            (acc["S"] + prem).alias("S"),
-            F.array_append(
-                acc["out"], F.struct(i.cast("int").alias("i"), (w - acc["S"]).alias("n"), prem.alias("prem"))
-            ).alias("out"),
+    def run(pdf):
+        n = len(pdf)
+        periods = pdf["n_periods"].to_numpy(dtype=np.int64)
+        last_i = np.where(pdf["n_special"].to_numpy(dtype=np.int64) == 0, periods - 1, -1)
+        t_c = pdf["t_c"].to_numpy(dtype=np.int64)
+        r_c = pdf["r_c"].to_numpy(dtype=np.int64)
+        months = int(periods.max()) if n else 0
+        known = np.zeros((n, max(months, 1)), dtype=np.int64)
+        for row, (idx, amt) in enumerate(zip(pdf["inc_i"], pdf["inc_amt"])):
+            if idx is not None and len(idx):
+                np.add.at(known[row], np.asarray(idx, dtype=np.int64), np.asarray(amt, dtype=np.int64))
+        known = np.cumsum(known, axis=1)
+        wide = bool(n) and (
+            float(np.abs(known).max()) * float(max(np.abs(r_c).max(), np.abs(t_c).max(), 1)) * 24 >= 2.0**62
         )
+        if wide:
+            known, t_c, r_c = known.astype(object), t_c.astype(object), r_c.astype(object)
+        safe_t = np.where(t_c == 0, 1, t_c)
+        earned = t_c * 0
+        earned_rev = t_c * 0
+        out_i, out_row, out_prem, out_rev = [], [], [], []
+        for i in range(months):
+            active = i < periods
+            last = i == last_i
+            num = known[:, i] - earned
+            d = max(1, 12 - i)
+            prem = np.where(last, t_c - earned, round_div(num, d))
+            rev = np.where(t_c == 0, 0, round_div(num * r_c, safe_t * d))
+            rev = np.where(last, r_c - earned_rev, rev)
+            prem = np.where(active, prem, 0)
+            rev = np.where(active, rev, 0)
+            earned = earned + prem
+            earned_rev = earned_rev + rev
+            rows = np.flatnonzero(active)
+            out_row.append(rows)
+            out_i.append(np.full(len(rows), i, dtype=np.int32))
+            out_prem.append(prem[rows])
+            out_rev.append(rev[rows])
+        return out_row, out_i, out_prem, out_rev, earned, earned_rev
+
+    base = ["policy_id", "start", "n_periods", "n_special", "t_c", "r_c"]
 
-    months = F.sequence(F.lit(0), F.col("n_periods") - 1)
-    folded = pol.withColumn("__acc", F.aggregate(months, init, step))
-    return folded.select(*_OUT_COLS, F.explode("__acc.out").alias("__o"))
+    def month_rows(batches):
+        for pdf in batches:
+            rows, idx, prem, rev, _, _ = run(pdf)
+            if not rows:
+                continue
+            rows = np.concatenate(rows)
+            out = pdf[base].iloc[rows].reset_index(drop=True)
+            out["i"] = np.concatenate(idx)
+            out["prem"] = pd.array(np.concatenate(prem).astype(np.int64), dtype="int64")
+            out["rev"] = pd.array(np.concatenate(rev).astype(np.int64), dtype="int64")
+            yield out
+
+    def policy_totals(batches):
+        for pdf in batches:
+            _, _, _, _, earned, earned_rev = run(pdf)
+            out = pdf[base].reset_index(drop=True)
+            out["S"] = np.asarray(earned, dtype=np.int64)
+            out["SR"] = np.asarray(earned_rev, dtype=np.int64)
+            yield out
+
+    return month_rows, policy_totals
+
+
+def catch_up_months(pol: DataFrame) -> DataFrame:
+    """One row per policy month: ``i``, premium ``prem`` and revenue ``rev`` in cents.
+
+    ``pol`` has one row per policy with ``start``, ``n_periods``,
+    ``n_special``, total premium ``t_c`` and revenue target ``r_c`` in cents,
+    and the premium first known in each month as parallel arrays ``inc_i``
+    and ``inc_amt``. Without special rows the last month takes both
+    remainders.
+    """
+    month_rows, _ = _catch_up_kernels()
+    return pol.mapInPandas(month_rows, MONTH_ROWS_SCHEMA)
+
+
+def catch_up_totals(pol: DataFrame) -> DataFrame:
+    """Per policy, the premium ``S`` and revenue ``SR`` (cents) its months earn."""
+    _, policy_totals = _catch_up_kernels()
+    return pol.mapInPandas(policy_totals, POLICY_TOTALS_SCHEMA)
 
 
 def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFrame) -> DataFrame:
@@ -142,65 +189,41 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
     dated = dated.withColumn(
         "i0", first_period_covering(F.col("start"), F.col("process_date"))
     ).where(F.col("i0") < F.col("n_periods"))
-    increments = (
+    # premium first known in month i, pre-aggregated per (policy, month) so a
+    # policy with many rows still ships at most one entry per month
+    known = (
         dated.groupBy("policy_id", "i0")
         .agg(F.sum(cents_long(zero_if_null(F.col("premium")))).alias("amt"))
         .groupBy("policy_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("i0", "amt"))).alias("inc"))
+        .agg(F.collect_list(F.struct("i0", "amt")).alias("__inc"))
+        .select("policy_id", F.col("__inc.i0").alias("inc_i"), F.col("__inc.amt").alias("inc_amt"))
     )
 
     pol = (
         pol.join(n_special, "policy_id", "left")
-        .join(increments, "policy_id", "left")
-        .withColumn("n_special", F.coalesce(F.col("n_special"), F.lit(0)))
-        .withColumn("t_c", cents_long(F.col("total_premium")))
-        .withColumn("r_c", cents_long(F.col("revenue_target")))
+        .join(known, "policy_id", "left")
+        .select(
+            "policy_id",
+            "start",
+            F.col("n_periods").cast("int").alias("n_periods"),
+            F.coalesce(F.col("n_special"), F.lit(0)).cast("bigint").alias("n_special"),
+            cents_long(F.col("total_premium")).alias("t_c"),
+            cents_long(F.col("revenue_target")).alias("r_c"),
+            "inc_i",
+            "inc_amt",
+        )
     )
 
-    short = pol.where(F.col("n_periods") <= UNROLLED_MONTHS)
-    long = pol.where(F.col("n_periods") > UNROLLED_MONTHS)
-    exploded = unrolled_months(short, UNROLLED_MONTHS).unionByName(folded_months(long))
-    d = F.greatest(F.lit(1), F.lit(12) - F.col("__o.i"))
-    share = F.when(F.col("t_c") == 0, F.lit(0)).otherwise(
-        rdiv(whole(F.col("__o.n")) * F.col("r_c"), whole(F.col("t_c")) * d)
-    )
-    exploded = exploded.withColumn("__rev", share.cast("bigint")).withColumn(
-        "__last", (F.col("__o.i") == F.col("n_periods") - 1) & (F.col("n_special") == 0)
-    )
-    # a policy has at most its term's worth of month rows, so this window is
-    # bounded per key however many transactions the policy has
-    per_policy = Window.partitionBy("policy_id")
-    exploded = exploded.withColumn(
-        "__earlier_rev",
-        F.sum(F.when(F.col("__last"), F.lit(0)).otherwise(F.col("__rev"))).over(per_policy),
-    )
-    period_rev = exploded.groupBy("policy_id").agg(
-        F.sum("__rev").alias("__all_rev"),
-        F.sum("__o.prem").alias("S"),
-        F.max(F.col("__last").cast("int")).alias("__has_last"),
-    )
-    rev = F.when(F.col("__last"), F.col("r_c") - F.col("__earlier_rev")).otherwise(F.col("__rev"))
-    periods = exploded.select(
+    periods = catch_up_months(pol).select(
         "policy_id",
-        (F.col("__o.i") + 1).cast("int").alias("row_no"),
+        (F.col("i") + 1).cast("int").alias("row_no"),
         F.lit("period").alias("kind"),
         F.lit(None).cast("string").alias("txn_type"),
-        F.add_months(F.col("start"), F.col("__o.i")).alias("accounting_date"),
-        from_cents_long(F.col("__o.prem")).alias("premium"),
-        from_cents_long(rev).alias("revenue"),
+        F.add_months(F.col("start"), F.col("i")).alias("accounting_date"),
+        from_cents_long(F.col("prem")).alias("premium"),
+        from_cents_long(F.col("rev")).alias("revenue"),
     )
-    earned_so_far = pol.select(
-        "policy_id",
-        "n_periods",
-        "n_special",
-        "t_c",
-        "r_c",
-    ).join(period_rev, "policy_id", "left")
-    # revenue earned by the periods: R when the last period took the remainder
-    earned_so_far = earned_so_far.withColumn(
-        "SR",
-        F.when(F.col("__has_last") == 1, F.col("r_c")).otherwise(F.coalesce(F.col("__all_rev"), F.lit(0))),
-    ).withColumn("S", F.coalesce(F.col("S"), F.lit(0))).drop("__has_last", "__all_rev")
+    earned_so_far = catch_up_totals(pol).select("policy_id", "n_periods", "n_special", "t_c", "r_c", "S", "SR")
     specials = number_within(
         txns.where(special),
         ["policy_id"],
