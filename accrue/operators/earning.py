@@ -22,6 +22,7 @@ from accrue.functions.dates import first_period_covering
 from accrue.functions.money import cents, cents_long, from_cents, from_cents_long, rdiv, whole, zero_if_null
 from accrue.functions.sequencing import number_within
 from accrue.operators.policies import contains
+from accrue.session import stage
 
 
 def coverage_schedule(dimension: DataFrame) -> DataFrame:
@@ -46,8 +47,9 @@ def is_special(type_col) -> F.Column:
 
 
 _MONTHS_IN = "policy_id string, start date, n_periods int, n_special bigint, t_c bigint, r_c bigint"
-MONTH_ROWS_SCHEMA = _MONTHS_IN + ", i int, prem bigint, rev bigint"
-POLICY_TOTALS_SCHEMA = _MONTHS_IN + ", S bigint, SR bigint"
+CATCH_UP_SCHEMA = _MONTHS_IN + ", i int, prem bigint, rev bigint"
+# month index of the per-policy totals row in the kernel's output
+TOTALS_ROW = -1
 
 
 def _catch_up_kernels():
@@ -120,46 +122,38 @@ def _catch_up_kernels():
 
     base = ["policy_id", "start", "n_periods", "n_special", "t_c", "r_c"]
 
-    def month_rows(batches):
+    def months_and_totals(batches):
         for pdf in batches:
-            rows, idx, prem, rev, _, _ = run(pdf)
+            rows, idx, prem, rev, earned, earned_rev = run(pdf)
+            totals = pdf[base].reset_index(drop=True)
+            totals["i"] = np.full(len(pdf), TOTALS_ROW, dtype=np.int32)
+            totals["prem"] = np.asarray(earned, dtype=np.int64)
+            totals["rev"] = np.asarray(earned_rev, dtype=np.int64)
             if not rows:
+                yield totals
                 continue
             rows = np.concatenate(rows)
-            out = pdf[base].iloc[rows].reset_index(drop=True)
-            out["i"] = np.concatenate(idx)
-            out["prem"] = pd.array(np.concatenate(prem).astype(np.int64), dtype="int64")
-            out["rev"] = pd.array(np.concatenate(rev).astype(np.int64), dtype="int64")
-            yield out
+            months = pdf[base].iloc[rows].reset_index(drop=True)
+            months["i"] = np.concatenate(idx)
+            months["prem"] = np.concatenate(prem).astype(np.int64)
+            months["rev"] = np.concatenate(rev).astype(np.int64)
+            yield pd.concat([months, totals], ignore_index=True)
 
-    def policy_totals(batches):
-        for pdf in batches:
-            _, _, _, _, earned, earned_rev = run(pdf)
-            out = pdf[base].reset_index(drop=True)
-            out["S"] = np.asarray(earned, dtype=np.int64)
-            out["SR"] = np.asarray(earned_rev, dtype=np.int64)
-            yield out
-
-    return month_rows, policy_totals
+    return months_and_totals
 
 
-def catch_up_months(pol: DataFrame) -> DataFrame:
-    """One row per policy month: ``i``, premium ``prem`` and revenue ``rev`` in cents.
+def catch_up(pol: DataFrame) -> DataFrame:
+    """Per policy month, and per policy, the catch-up premium and revenue in cents.
 
     ``pol`` has one row per policy with ``start``, ``n_periods``,
     ``n_special``, total premium ``t_c`` and revenue target ``r_c`` in cents,
     and the premium first known in each month as parallel arrays ``inc_i``
-    and ``inc_amt``. Without special rows the last month takes both
-    remainders.
+    and ``inc_amt``. Rows with ``i >= 0`` are months (premium ``prem``,
+    revenue ``rev``); without special rows the last month takes both
+    remainders. The row with ``i = TOTALS_ROW`` holds what all the policy's
+    months earn. Both come from one pass of the kernel.
     """
-    month_rows, _ = _catch_up_kernels()
-    return pol.mapInPandas(month_rows, MONTH_ROWS_SCHEMA)
-
-
-def catch_up_totals(pol: DataFrame) -> DataFrame:
-    """Per policy, the premium ``S`` and revenue ``SR`` (cents) its months earn."""
-    _, policy_totals = _catch_up_kernels()
-    return pol.mapInPandas(policy_totals, POLICY_TOTALS_SCHEMA)
+    return pol.mapInPandas(_catch_up_kernels(), CATCH_UP_SCHEMA)
 
 
 def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFrame) -> DataFrame:
@@ -214,7 +208,9 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
         )
     )
 
-    periods = catch_up_months(pol).select(
+    # staged: the month rows and the totals both come from this one result
+    caught_up = stage(catch_up(pol))
+    periods = caught_up.where(F.col("i") >= 0).select(
         "policy_id",
         (F.col("i") + 1).cast("int").alias("row_no"),
         F.lit("period").alias("kind"),
@@ -223,7 +219,9 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
         from_cents_long(F.col("prem")).alias("premium"),
         from_cents_long(F.col("rev")).alias("revenue"),
     )
-    earned_so_far = catch_up_totals(pol).select("policy_id", "n_periods", "n_special", "t_c", "r_c", "S", "SR")
+    earned_so_far = caught_up.where(F.col("i") == TOTALS_ROW).select(
+        "policy_id", "n_periods", "n_special", "t_c", "r_c", F.col("prem").alias("S"), F.col("rev").alias("SR")
+    )
     specials = number_within(
         txns.where(special),
         ["policy_id"],
