@@ -54,14 +54,13 @@ def refresh_snapshots(
     root = snapshot_root.rstrip("/")
     summaries = None
     for table in tables:
-        stream = source_stream(spark, source_dir, table).withColumn(
-            "snapshot_date", F.lit(snapshot_date).cast("date")
-        )
+        # each date is its own sink folder, so each has its own file-sink log:
+        # a shared log would treat a new date's first batches as already written
         query = (
-            stream.writeStream.format("parquet")
+            source_stream(spark, source_dir, table)
+            .writeStream.format("parquet")
             .option("checkpointLocation", f"{root}/_checkpoints/{table}/snapshot_date={snapshot_date}")
-            .option("path", f"{root}/{table}")
-            .partitionBy("snapshot_date")
+            .option("path", snapshot_path(root, table, snapshot_date))
             .trigger(availableNow=True)
             .queryName(f"snapshot_{table}")
             .start()
@@ -75,12 +74,15 @@ def refresh_snapshots(
     return summaries
 
 
+def snapshot_path(snapshot_root: str, table: str, snapshot_date: str) -> str:
+    """Folder of the stored copy of one source for one date."""
+    return f"{snapshot_root.rstrip('/')}/{table}/snapshot_date={snapshot_date}"
+
+
 def read_snapshot(spark: SparkSession, snapshot_root: str, table: str, snapshot_date: str) -> DataFrame:
-    """The stored copy of one source for one date (the partition filter prunes other dates)."""
-    path = f"{snapshot_root.rstrip('/')}/{table}"
-    return (
-        spark.read.schema(_schema(table).add("snapshot_date", T.DateType()))
-        .parquet(path)
-        .where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
-        .drop("snapshot_date")
-    )
+    """The stored copy of one source for one date.
+
+    Reading the date's folder goes through its file-sink log, so files of a
+    batch that failed part-way are never read.
+    """
+    return spark.read.schema(_schema(table)).parquet(snapshot_path(snapshot_root, table, snapshot_date))
