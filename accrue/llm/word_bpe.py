@@ -19,22 +19,22 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrue.llm.shared import read_table, sha256_hex
+from accrue.llm.word_cache import WordCache, slices
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Unicode white space. Python's str.split() also splits at the four separators FS to US, which are signs here.
 SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
-MOST_WORDS, MOST_CHARS = 1_000_000, 8_000_000
 
 
 def byte_letters() -> list[str]:
@@ -44,17 +44,9 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
-class WordTable(dict):
-    """Word to position; a word asked for the first time gets the next position and is noted in ``new``."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        place = self[word] = len(self)
-        self.new.append(word)
-        return place
+def space_split(text: str) -> list[str]:
+    """The parts of a text between Unicode white space."""
+    return [w for w in SPACES.split(text) if w] if SEPARATORS.search(text) else text.split()
 
 
 class WordBpe:
@@ -76,16 +68,12 @@ class WordBpe:
         self.pairs, self.ranks = pairs[order], order
         self.made = np.array([vocab[a + b] for a, b in model["merges"]], np.int64)
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self._forget()
+        self.words = WordCache(self._words, self._encode_words)
 
     @classmethod
     def from_file(cls, path: str) -> WordBpe:
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
-    def _forget(self) -> None:
-        self.table = WordTable()
-        self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
-
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all non-empty words in one array, and how many each word has."""
         none = len(self.ranks)
@@ -127,83 +115,72 @@ class WordBpe:
     def _plain(text: str) -> list[str]:
         text = unicodedata.normalize("NFC", text)
         text = text.replace("Σ", "σ").lower()  # lower() alone would make a final sigma of it
-        return [w for w in SPACES.split(text) if w] if SEPARATORS.search(text) else text.split()
+        return space_split(text)
 
-    def _learn(self) -> None:
-        """Encode the words that the table has seen for the first time."""
-        new, self.table.new = self.table.new, []
-        pieces = [[] if w[0] == " " else PIECES.findall(w) for w in new]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pieces = [[] if w[0] == " " else PIECES.findall(w) for w in words]
         ids, sizes = self.merge([p.encode() for own in pieces for p in own])
-        owner = np.repeat(np.arange(len(new)), [len(own) for own in pieces])
-        total = np.bincount(owner, weights=sizes, minlength=len(new)).astype(np.int64)
-        if special := [i for i, w in enumerate(new) if w[0] == " "]:
-            before = np.cumsum(total)[special]
-            ids = np.insert(ids, before, [self.added[new[i][1:]] for i in special])
+        owner = np.repeat(np.arange(len(words)), [len(own) for own in pieces])
+        total = np.bincount(owner, weights=sizes, minlength=len(words)).astype(np.int64)
+        if special := [i for i, w in enumerate(words) if w[0] == " "]:
+            ids = np.insert(ids, np.cumsum(total)[special], [self.added[words[i][1:]] for i in special])
             total[special] = 1
-        first = len(self.ids)
-        self.starts = np.concatenate([self.starts, first + np.cumsum(total) - total])
-        self.sizes = np.concatenate([self.sizes, total])
-        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+        return ids, total
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.table) > MOST_WORDS:
-            self._forget()
-        places = [np.array([*map(self.table.__getitem__, self._words(t))], np.int64) for t in texts]
-        if self.table.new:
-            self._learn()
-        found = []
-        for place in places:
-            sizes = self.sizes[place]
-            shift = np.repeat(self.starts[place] - np.cumsum(sizes) + sizes, sizes)
-            found.append(self.ids[shift + np.arange(len(shift))])
-        return found
+        return self.words.encode(texts)
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens joined by spaces, as a file without a decoder asks for; unknown ids are left out."""
         return " ".join(t for t in self.strings[ids[ids < self.width]].tolist() if t is not None)
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about ``MOST_CHARS`` letters, or one longer text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > MOST_CHARS:
-            yield texts[start:i]
-            start, size = i, 0
-        size += len(text)
-    yield texts[start:]
+def _map_column(docs: DataFrame, column: str, added: str, compute: Callable[[list], list[list]]) -> DataFrame:
+    """``docs`` with the columns that ``compute`` makes of one column, a slice of rows at a time."""
+    kept = docs.select(*[c for c in docs.columns if c not in [f.split(" ")[0] for f in added.split(", ")]], F.col(column).alias("__from"))
+    fields = [(name, {"binary": pa.binary(), "string": pa.string()}[kind]) for name, kind in (f.split(" ") for f in added.split(", "))]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for part in slices(batch.column("__from").to_pylist()):
+                rows = batch.slice(first, len(part)).drop_columns(["__from"])
+                first += len(part)
+                made = [pa.array(values, kind) for values, (_, kind) in zip(compute(part), fields)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *made], [*rows.schema.names, *[name for name, _ in fields]])
 
-def encode_text(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
-    """Token ids of a text column as little-endian unsigned 32-bit integers; a null text has none."""
-    model = spark.sparkContext.broadcast(WordBpe.from_file(tokenizer_file))  # bounded by the vocabulary
+    schema = kept.drop("__from").schema
+    for name, kind in (f.split(" ") for f in added.split(", ")):
+        schema = schema.add(name, kind)
+    return kept.mapInArrow(run, schema)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([ids.astype("<u4").tobytes() for part in _slices(batch.tolist()) for ids in model.value.encode(part)], dtype=object)
 
-    return encode(F.coalesce(text, F.lit("")))
+def _packed(found: list[np.ndarray]) -> list[bytes]:
+    return [ids.astype("<u4").tobytes() for ids in found]
 
 
-def decode_ids(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
-    """The text of a column of token ids in the form ``encode_text`` returns."""
-    model = spark.sparkContext.broadcast(WordBpe.from_file(tokenizer_file))
+def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids``: token ids as little-endian unsigned 32-bit integers, none for a null text."""
+    model = docs.sparkSession.sparkContext.broadcast(WordBpe.from_file(tokenizer_file))  # bounded by the vocabulary
+    return _map_column(docs, text_col, "ids binary", lambda texts: [_packed(model.value.encode([t or "" for t in texts]))])
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([model.value.decode(np.frombuffer(x, "<u4")) for x in batch], dtype=object)
 
-    return decode(F.coalesce(ids, F.lit(b"")))
+def decode_ids(docs: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:
+    """``docs`` with ``decoded``: the text of token ids in the form ``encode_texts`` returns."""
+    model = docs.sparkSession.sparkContext.broadcast(WordBpe.from_file(tokenizer_file))
+    return _map_column(docs, ids_col, "decoded string", lambda all_ids: [[model.value.decode(np.frombuffer(x or b"", "<u4")) for x in all_ids]])
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` (binary) and the ``decoded`` text, which replace columns of these names."""
-    spark = docs.sparkSession
-    encoded = docs.withColumn("ids", encode_text(spark, F.col(text_col), tokenizer_file))
-    return encoded.withColumn("decoded", decode_ids(spark, F.col("ids"), tokenizer_file))
+    """``docs`` with ``ids`` and the ``decoded`` text, in one pass; they replace columns of these names."""
+    model = docs.sparkSession.sparkContext.broadcast(WordBpe.from_file(tokenizer_file))
+
+    def both(texts: list[str | None]) -> list[list]:
+        found = model.value.encode([t or "" for t in texts])
+        return [_packed(found), [model.value.decode(ids) for ids in found]]
+
+    return _map_column(docs, text_col, "ids binary, decoded string", both)
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from accrue.llm.word_bpe import WordBpe, bpe_report, round_trip
+from accrue.llm.word_bpe import WordBpe, bpe_report, decode_ids, encode_texts, round_trip
 
 ODD = [
     "", " ", "<|endoftext|>Hi <|ENDOFTEXT|> x<|startoftext|>", "ΑΣ ΟΔΟΣ'S I'll won't 123 ½ Ⅷ İstanbul",
@@ -48,7 +48,7 @@ def test_any_text(both, text):
 def test_forgetting_words_changes_nothing(both, monkeypatch):
     own, _ = both
     want = [x.tolist() for x in own.encode(["one two three", "two"])]
-    monkeypatch.setattr("accrue.llm.word_bpe.MOST_WORDS", 0)
+    monkeypatch.setattr("accrue.llm.word_cache.MOST_WORDS", 0)
     assert [x.tolist() for x in own.encode(["one two three", "two"])] == want
 
 
@@ -70,3 +70,5 @@ def test_empty_table_nulls_and_clashing_columns(spark, files):
     assert round_trip(spark.createDataFrame([], schema), files).count() == 0
     rows = round_trip(spark.createDataFrame([(1, None, "x", 2), (1, None, "x", 2), (None, "a", "x", 2)], schema), files).collect()
     assert [(r["doc_id"], bytes(r["ids"]) == b"", r["decoded"]) for r in rows] == [(1, True, ""), (1, True, ""), (None, False, "a</w>")]
+    steps = decode_ids(encode_texts(spark.createDataFrame([(3, "Two words")], "doc_id long, text string"), files), files)
+    assert steps.first()["decoded"] == "two</w> words</w>"
