@@ -27,12 +27,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: list[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | bytes | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words of all texts, and where each text's words end in that array.
 
     Words are runs of anything but ASCII white space; ``lower`` folds A-Z. A null text has none.
     """
-    encoded = [(t or "").encode() + b"\n" for t in texts]
+    encoded = [(t if isinstance(t, bytes) else (t or "").encode()) + b"\n" for t in texts]
     raw = b"\n" + b"".join(encoded)
     data = np.frombuffer(raw.translate(LOWER) if lower else raw, np.uint8)
     edges = np.flatnonzero(np.diff(SPACE[data])) + 1
@@ -54,3 +54,12 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         total = total * np.uint64(BASE) + words[i : i + count]
     return mix(total)
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for the run of ``size`` words at each position that has one, by running sums."""
+    if len(words) < size:
+        return words[:0]
+    powers = _power_table(len(words))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers[0, : len(words)])])
+    return mix((sums[size:] - sums[:-size]) * powers[1, : len(words) - size + 1])
