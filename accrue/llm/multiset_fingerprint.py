@@ -31,7 +31,7 @@ def _paragraphs(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _exact_lanes(text: Column) -> Column:
+def _exact_lanes(text: Column) -> list[Column]:
     """Sums over the paragraphs of 62-bit hashes, one per lane."""
 
     def lane(i: int) -> Column:
@@ -41,17 +41,16 @@ def _exact_lanes(text: Column) -> Column:
             lambda total, p: (total + F.xxhash64(F.lit(i), p).bitwiseAND(F.lit(EXACT_MASK))).bitwiseAND(F.lit(EXACT_MASK)),
         )
 
-    return F.array(*[lane(i) for i in range(EXACT_LANES)])
+    return [lane(i) for i in range(EXACT_LANES)]
 
 
 def _word_pairs(text: Column) -> Column:
     """A hash for each pair of neighbouring words, the last word of a paragraph standing alone."""
 
-    def pairs(paragraph: Column) -> Column:
-        words = F.split(paragraph, " ")
+    def pairs(words: Column) -> Column:
         return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
 
-    return F.flatten(F.transform(_paragraphs(text), pairs))
+    return F.flatten(F.transform(F.transform(_paragraphs(text), lambda p: F.split(p, " ")), pairs))
 
 
 def fingerprint(docs: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
@@ -61,15 +60,15 @@ def fingerprint(docs: DataFrame, keys: Sequence[str], text_col: str = "text") ->
     """
     # One null element per text counts how often a row repeats; sums ignore it.
     elements = F.concat(F.array(F.lit(None).cast("long")), _word_pairs(F.col(text_col)))
-    exploded = docs.select(*keys, _exact_lanes(F.col(text_col)).alias("__exact"), F.explode(elements).alias("__h")).select(
-        *keys, *[F.col("__exact")[i].alias(f"__e{i}") for i in range(EXACT_LANES)], "__h"
-    )
+    exact = [f"__e{i}" for i in range(EXACT_LANES)]
+    # Spark computes whatever stands beside explode() once per element, so the lanes come first.
+    hashed = docs.select(*keys, *[lane.alias(name) for lane, name in zip(_exact_lanes(F.col(text_col)), exact)], elements.alias("__all"))
+    exploded = hashed.select(*keys, *exact, F.explode("__all").alias("__h"))
     # Bits j and j + 32 of every hash are counted in the halves of one sum.
     half = SKETCH_LANES // 2
     sums = [
         F.sum(F.shiftrightunsigned("__h", j).bitwiseAND(F.lit((1 << 32) | 1))).alias(f"__s{j}") for j in range(half)
     ]
-    exact = [f"__e{i}" for i in range(EXACT_LANES)]
     counted = exploded.groupBy(*keys, *exact).agg(
         F.count("__h").alias("__n"), (F.count(F.lit(1)) - F.count("__h")).alias("__rows"), *sums
     )
@@ -155,23 +154,25 @@ def edit_sensitivity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .agg(F.min("head").alias("head"))
     )
     cut = F.floor(n_chars / 4).cast("int")
+    own = [f"own{i}" for i in range(EXACT_LANES)]
     edited = texts.join(heads, "key").select(
         "key",
         n_chars.alias("n_chars"),
-        _exact_lanes(F.col("body")).alias("own"),
+        *[lane.alias(name) for lane, name in zip(_exact_lanes(F.col("body")), own)],
         F.concat(F.substr("body", F.lit(1), (n_chars - cut).cast("int")), F.substr("head", F.lit(1), cut)).alias("edited"),
     )
     spark = docs.sparkSession
     folder = work_folder(spark, "fingerprints")
     fingerprint(texts, ["key"], "body").write.parquet(folder)
     prints = spark.read.parquet(folder)
-    changed = fingerprint(
-        edited.select("key", "n_chars", *[F.col("own")[i].alias(f"own{i}") for i in range(EXACT_LANES)], "edited", sha256_hex(F.col("edited")).alias("edited_sha256")),
-        ["key", "n_chars", "edited_sha256", *[f"own{i}" for i in range(EXACT_LANES)]],
-        "edited",
-    ).select(
-        "key", "n_chars", "edited_sha256", F.array(*[f"own{i}" for i in range(EXACT_LANES)]).alias("exact"),
-        F.col("exact").alias("edited_exact"), F.col("sketch").alias("edited_sketch"),
+    with_digest = edited.withColumn("edited_sha256", sha256_hex(F.col("edited")))
+    changed = fingerprint(with_digest, ["key", "n_chars", "edited_sha256", *own], "edited").select(
+        "key",
+        "n_chars",
+        "edited_sha256",
+        F.array(*own).alias("exact"),
+        F.col("exact").alias("edited_exact"),
+        F.col("sketch").alias("edited_sketch"),
     )
     following = links.join(
         prints.groupBy(F.col("key").alias("next_key")).agg(F.min("sketch").alias("next_sketch")), "next_key"

@@ -27,14 +27,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: list[str | bytes | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | bytes | None], lower: bool = False, table: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words of all texts, and where each text's words end in that array.
 
-    Words are runs of anything but ASCII white space; ``lower`` folds A-Z. A null text has none.
+    Words are runs of anything but ASCII white space; ``lower`` folds A-Z, and
+    ``table`` replaces bytes before the split. A null text has none.
     """
     encoded = [(t if isinstance(t, bytes) else (t or "").encode()) + b"\n" for t in texts]
     raw = b"\n" + b"".join(encoded)
-    data = np.frombuffer(raw.translate(LOWER) if lower else raw, np.uint8)
+    table = table or (LOWER if lower else None)
+    data = np.frombuffer(raw.translate(table) if table else raw, np.uint8)
     edges = np.flatnonzero(np.diff(SPACE[data])) + 1
     starts, ends = edges[::2], edges[1::2]
     powers = _power_table(len(data))
