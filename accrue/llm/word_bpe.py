@@ -19,17 +19,16 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accrue.llm.columns import map_column
 from accrue.llm.shared import read_table, sha256_hex
-from accrue.llm.word_cache import WordCache, slices
+from accrue.llm.word_cache import WordCache
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Unicode white space. Python's str.split() also splits at the four separators FS to US, which are signs here.
@@ -136,26 +135,6 @@ class WordBpe:
         return " ".join(t for t in self.strings[ids[ids < self.width]].tolist() if t is not None)
 
 
-def _map_column(docs: DataFrame, column: str, added: str, compute: Callable[[list], list[list]]) -> DataFrame:
-    """``docs`` with the columns that ``compute`` makes of one column, a slice of rows at a time."""
-    kept = docs.select(*[c for c in docs.columns if c not in [f.split(" ")[0] for f in added.split(", ")]], F.col(column).alias("__from"))
-    fields = [(name, {"binary": pa.binary(), "string": pa.string()}[kind]) for name, kind in (f.split(" ") for f in added.split(", "))]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first = 0
-            for part in slices(batch.column("__from").to_pylist()):
-                rows = batch.slice(first, len(part)).drop_columns(["__from"])
-                first += len(part)
-                made = [pa.array(values, kind) for values, (_, kind) in zip(compute(part), fields)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, *made], [*rows.schema.names, *[name for name, _ in fields]])
-
-    schema = kept.drop("__from").schema
-    for name, kind in (f.split(" ") for f in added.split(", ")):
-        schema = schema.add(name, kind)
-    return kept.mapInArrow(run, schema)
-
-
 def _packed(found: list[np.ndarray]) -> list[bytes]:
     return [ids.astype("<u4").tobytes() for ids in found]
 
@@ -163,13 +142,13 @@ def _packed(found: list[np.ndarray]) -> list[bytes]:
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``ids``: token ids as little-endian unsigned 32-bit integers, none for a null text."""
     model = docs.sparkSession.sparkContext.broadcast(WordBpe.from_file(tokenizer_file))  # bounded by the vocabulary
-    return _map_column(docs, text_col, "ids binary", lambda texts: [_packed(model.value.encode([t or "" for t in texts]))])
+    return map_column(docs, text_col, {"ids": "binary"}, lambda texts: [_packed(model.value.encode([t or "" for t in texts]))])
 
 
 def decode_ids(docs: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:
     """``docs`` with ``decoded``: the text of token ids in the form ``encode_texts`` returns."""
     model = docs.sparkSession.sparkContext.broadcast(WordBpe.from_file(tokenizer_file))
-    return _map_column(docs, ids_col, "decoded string", lambda all_ids: [[model.value.decode(np.frombuffer(x or b"", "<u4")) for x in all_ids]])
+    return map_column(docs, ids_col, {"decoded": "string"}, lambda all_ids: [[model.value.decode(np.frombuffer(x or b"", "<u4")) for x in all_ids]])
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
@@ -180,7 +159,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text_col: str = "text") ->
         found = model.value.encode([t or "" for t in texts])
         return [_packed(found), [model.value.decode(ids) for ids in found]]
 
-    return _map_column(docs, text_col, "ids binary, decoded string", both)
+    return map_column(docs, text_col, {"ids": "binary", "decoded": "string"}, both)
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
