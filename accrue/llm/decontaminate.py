@@ -168,10 +168,11 @@ def find_leaks(
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> DataFrame:
-    """The rows of ``docs`` (with ``doc_id`` and ``text``) in which no benchmark item leaks."""
-    leaking = find_leaks(docs, benchmark, min_words).select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item leaks, whatever their ids are."""
+    keyed = docs.withColumn("__key", F.xxhash64(F.lit("text"), text_col))
+    leaking = find_leaks(keyed, benchmark, min_words, id_col="__key", text_col=text_col).select("__key").distinct()
+    return keyed.join(leaking, "__key", "left_anti").select(docs.columns)
 
 
 def leak_report(spark: SparkSession, source_dir: str) -> DataFrame:
