@@ -122,6 +122,9 @@ class Settings:
     deal_pipelines: tuple[str, ...] = ("4411872", "4411873")
     expense_account_type: str = "Expense"
     balance_sheet_types: tuple[str, ...] = ("Asset", "Liability", "Equity")
+    # Bank accounts whose movements are shown with the sign flipped, and those with a month-end balance.
+    trust_accounts: tuple[str, ...] = ()
+    tracked_accounts: tuple[str, ...] = ()
     lender_fee_types: tuple[str, ...] = LENDER_FEE_TYPES
     # Months of straight-line amortisation for lender finance fees.
     finance_fee_months: int = 12

@@ -83,19 +83,17 @@ def rate_as_fraction(rate: Decimal) -> tuple[int, int]:
 
 
 def rdiv_small(n, d) -> Column:
-    """``rdiv`` on ``bigint`` operands whose magnitude stays below 2^53.
+    """``rdiv`` on ``bigint`` operands below 2^62.
 
-    Cents, day gaps and commission numerators are far below that bound, so
-    the quotient of the exact multiple ``n - r`` by ``d`` is exact in binary
-    floating point, and the whole computation stays in code-generated long
-    arithmetic instead of arbitrary-precision decimals.
+    The whole computation stays in code-generated long arithmetic instead of
+    arbitrary-precision decimals.
     """
     n, d = col_or_lit(n).cast("bigint"), col_or_lit(d).cast("bigint")
     flip = d < 0
     n2 = F.when(flip, -n).otherwise(n)
     d2 = F.abs(d)
     r = F.pmod(n2, d2)
-    q = ((n2 - r) / d2).cast("bigint")
+    q = F.call_function("div", n2 - r, d2)
     up = (r * 2 > d2) | ((r * 2 == d2) & (F.pmod(q, F.lit(2)) == 1))
     return q + F.when(up, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 

@@ -111,7 +111,7 @@ def projected_audits(
         F.col("first.customer_id").alias("customer_id"),
         F.lit("AUDIT - MISSING").alias("txn_type"),
         amount.alias("amount"),
-        r2(amount * dec(settings.rider_commission_rate)).alias("revenue"),
+        r2(amount * dec(settings.restated_commission_rate)).alias("revenue"),
         start.alias("effective_date"),
         add_years(start).alias("process_date"),
         add_years(start).alias("accounting_date"),

@@ -56,6 +56,48 @@ def duplicate_balances(balances: DataFrame) -> DataFrame:
     )
 
 
+def single_balances(balances: DataFrame) -> DataFrame:
+    """The account days with exactly one balance that is not null."""
+    days = balances.groupBy("account", "balance_date").agg(
+        F.count(F.lit(1)).alias("n"), F.max("closing_balance").alias("closing_balance")
+    )
+    return days.where((F.col("n") == 1) & F.col("closing_balance").isNotNull()).drop("n")
+
+
+def bank_reconciliation(cash: DataFrame, balances: DataFrame) -> DataFrame:
+    """What the cash lines between two balances of an account leave unexplained.
+
+    Account days with repeated balances are left out (see ``duplicate_balances``). Cash
+    lines are summed per account and day first, so the windows see days, not lines. Columns:
+    account, balance_date, opening_balance, movement, closing_balance, gap.
+    """
+    lines = cash.where(F.col("txn_date").isNotNull()).groupBy("account", F.col("txn_date").alias("balance_date")).agg(
+        F.sum(zero_if_null(F.col("amount"))).alias("cash")
+    )
+    days = single_balances(balances).join(lines, ["account", "balance_date"], "full")
+    order = Window.partitionBy("account").orderBy("balance_date")
+    summed = days.withColumn("__sum", F.sum(F.coalesce("cash", F.lit(0))).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = summed.where(F.col("closing_balance").isNotNull())
+    opening, movement = F.lag("closing_balance").over(order), F.col("__sum") - F.lag("__sum").over(order)
+    return rows.select(
+        "account",
+        "balance_date",
+        opening.alias("opening_balance"),
+        movement.cast(MONEY).alias("movement"),
+        "closing_balance",
+        (F.col("closing_balance") - opening - movement).cast(MONEY).alias("gap"),
+    )
+
+
+def uncovered_cash(cash: DataFrame, balances: DataFrame) -> DataFrame:
+    """Cash lines that no movement between two balances of their account counts."""
+    spans = single_balances(balances).groupBy("account").agg(
+        F.min("balance_date").alias("__first"), F.max("balance_date").alias("__last")
+    )
+    covered = (F.col("txn_date") > F.col("__first")) & (F.col("txn_date") <= F.col("__last"))
+    return cash.join(spans, "account", "left").where(~F.coalesce(covered, F.lit(False))).select(cash.columns)
+
+
 def closing_balances(balances: DataFrame, accounts: Sequence[str]) -> DataFrame:
     """Month-end balance per tracked account carried forward, and their sum.
 

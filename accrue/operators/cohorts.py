@@ -3,20 +3,18 @@
 Each policy in a customer's renewal chain ends with an ``End Policy`` row that
 reverses its total, dated when the next policy starts (or when the last one is
 cancelled or runs out). Audits of a renewed policy are moved onto its
-successor. Ages are calendar months since the customer's cohort month. The
-chain is numbered with the skew-safe ``number_within`` (one customer may hold a
-large share of all policies) and every per-policy step is an aggregate joined
-back on the policy.
+successor. Ages are calendar months since the customer's cohort month. One
+customer may hold a large share of all policies, so the chain is numbered month
+by month, and every per-policy step is an aggregate joined back on the policy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrue.functions.dates import add_years, age_in_months
 from accrue.functions.money import MONEY
-from accrue.functions.sequencing import number_within
 from accrue.operators.policies import contains
 
 CHAIN_COLUMNS = [
@@ -36,6 +34,27 @@ def event_date(type_col, effective, process) -> F.Column:
     return F.when(keep, effective).otherwise(process)
 
 
+def number_opening_rows(opening: DataFrame) -> DataFrame:
+    """Number rows per customer and product by effective date, then src_seq, as ``seq``.
+
+    Rows are numbered within each month and then moved on by the count of the earlier
+    months, so a customer's rows are spread over as many tasks as they have months.
+    """
+    keys = ["customer_id", "product"]
+    rows = opening.withColumn("__month", F.trunc("effective_date", "month"))
+    in_month = Window.partitionBy(*keys, "__month").orderBy("effective_date", "src_seq")
+    earlier = Window.partitionBy(*keys).orderBy("__month").rowsBetween(Window.unboundedPreceding, -1)
+    months = rows.groupBy(*keys, "__month").agg(F.count(F.lit(1)).alias("__n")).select(
+        F.col("customer_id").alias("__customer_id"),
+        F.col("product").alias("__product"),
+        F.col("__month").alias("__m"),
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
+    )
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in (("customer_id", "__customer_id"), ("product", "__product"), ("__month", "__m"))]
+    numbered = rows.withColumn("seq", F.row_number().over(in_month)).join(months, same)
+    return numbered.select(*opening.columns, (F.col("seq") + F.col("__before")).cast("int").alias("seq"))
+
+
 def renewal_chain(rows: DataFrame) -> DataFrame:
     """Order policies per customer and product and link each to its successor.
 
@@ -55,12 +74,7 @@ def renewal_chain(rows: DataFrame) -> DataFrame:
         .otherwise(F.col("process_date"))
         .alias("open_date"),
     )
-    numbered = number_within(
-        opening,
-        ["customer_id", "product"],
-        [F.col("effective_date").asc(), F.col("src_seq").asc()],
-        "seq",
-    )
+    numbered = number_opening_rows(opening)
     policies = numbered.groupBy("policy_id", "customer_id", "product").agg(
         F.max("seq").alias("chain_order")
     )

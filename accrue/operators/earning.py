@@ -10,7 +10,7 @@ cost is bounded by the term, never by the number of rows.
 Transactions are first reduced to "premium first known in month i" with a
 partial-then-final aggregation, so a policy with many rows costs no more in
 the kernel than one with a few. Audit and flat-cancel rows are earned at once;
-they are numbered with the skew-safe ``number_within``.
+they are numbered in a window over it.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from accrue.functions.dates import first_period_covering
 from accrue.functions.money import cents, cents_long, from_cents, from_cents_long, rdiv, whole, zero_if_null
-from accrue.functions.sequencing import number_within
 from accrue.operators.policies import contains
+from accrue.operators.ledger import number_written_rows
 from accrue.session import stage
 
 
@@ -88,9 +88,11 @@ def _catch_up_kernels():
         r_c = pdf["r_c"].to_numpy(dtype=np.int64)
         months = int(periods.max()) if n else 0
         known = np.zeros((n, max(months, 1)), dtype=np.int64)
-        for row, (idx, amt) in enumerate(zip(pdf["inc_i"], pdf["inc_amt"])):
-            if idx is not None and len(idx):
-                np.add.at(known[row], np.asarray(idx, dtype=np.int64), np.asarray(amt, dtype=np.int64))
+        sizes = [0 if idx is None else len(idx) for idx in pdf["inc_i"]]
+        if any(sizes):
+            idx = np.concatenate([x for x, size in zip(pdf["inc_i"], sizes) if size]).astype(np.int64)
+            amt = np.concatenate([x for x, size in zip(pdf["inc_amt"], sizes) if size]).astype(np.int64)
+            np.add.at(known, (np.repeat(np.arange(n), sizes), idx), amt)
         known = np.cumsum(known, axis=1)
         wide = bool(n) and (
             float(np.abs(known).max()) * float(max(np.abs(r_c).max(), np.abs(t_c).max(), 1)) * 24 >= 2.0**62
@@ -222,12 +224,7 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
     earned_so_far = caught_up.where(F.col("i") == TOTALS_ROW).select(
         "policy_id", "n_periods", "n_special", "t_c", "r_c", F.col("prem").alias("S"), F.col("rev").alias("SR")
     )
-    specials = number_within(
-        txns.where(special),
-        ["policy_id"],
-        [F.col("process_date").asc_nulls_last(), F.col("src_seq").asc()],
-        "k",
-    ).join(earned_so_far, "policy_id", "inner")
+    specials = number_written_rows(txns.where(special), "k").join(earned_so_far, "policy_id", "inner")
     p_c = cents(zero_if_null(F.col("premium")))
     own_rev = F.when(F.col("t_c") == 0, F.lit(0)).otherwise(rdiv(p_c * F.col("r_c"), F.col("t_c")))
     specials = specials.withColumn("__p", whole(p_c)).withColumn("__r", whole(own_rev))

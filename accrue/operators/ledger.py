@@ -1,13 +1,13 @@
 """Written premium ledger: canonical types, chosen rows, targets and revenue.
 
-Per-policy steps are written as aggregates joined back on the policy (which
-adaptive execution splits when one policy is hot) and skew-safe numbering,
-never as windows over a policy or customer.
+A policy has few written rows, so they are numbered in a window over the policy.
+Other per-policy steps are aggregates joined back on it, never windows over a
+customer or contract, which may hold a large share of all rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrue.config import DEFAULT, Settings
@@ -21,7 +21,6 @@ from accrue.functions.money import (
     rdiv,
     zero_if_null,
 )
-from accrue.functions.sequencing import number_within
 from accrue.operators.policies import contains
 
 NORMALIZED_COLUMNS = [
@@ -198,11 +197,10 @@ def revenue_targets(
     )
 
 
-def number_written_rows(txns: DataFrame) -> DataFrame:
+def number_written_rows(txns: DataFrame, name: str = "row_no") -> DataFrame:
     """Number each policy's rows by process date (NULLs last), then src_seq."""
-    return number_within(
-        txns, ["policy_id"], [F.col("process_date").asc_nulls_last(), F.col("src_seq").asc()]
-    )
+    order = Window.partitionBy("policy_id").orderBy(F.col("process_date").asc_nulls_last(), "src_seq")
+    return txns.withColumn(name, F.row_number().over(order))
 
 
 def written_revenue_allocation(txns: DataFrame, targets: DataFrame) -> DataFrame:
@@ -342,6 +340,7 @@ def premium_ledger(
     allocation: DataFrame,
     restated: DataFrame,
     projected: DataFrame,
+    rider_rows: DataFrame,
     settings: Settings = DEFAULT,
 ) -> tuple[DataFrame, DataFrame]:
     """The finished written premium ledger and the rows quarantined for unknown codes.
@@ -350,8 +349,17 @@ def premium_ledger(
     primary carrier's revenue is restated and carries the commission expense.
     Types are canonical (extra registers of a policy demoted), dates are
     accounting dates, and policy attributes and movement buckets are attached.
-    Projected audits are appended. Flat cancels never reach the dimension.
+    Cancels of riders (from ``rider_transactions``) and projected audits are
+    appended. Flat cancels never reach the dimension, and a projection whose
+    policy is not in the dimension is left out with it.
     """
+    cancels = rider_rows.where(contains(F.col("txn_type"), "CANCEL")).join(
+        dimension.select("policy_id", "src_seq"), "policy_id"
+    ).select(
+        "policy_id", F.lit(None).cast("int").alias("row_no"), "src_seq", "txn_type", "process_date", "premium",
+        F.lit(0).cast(MONEY).alias("revenue"), F.lit("rider").alias("feed"), "effective_date",
+    )
+    allocation = allocation.unionByName(cancels)
     rows = allocation.withColumn("policy_key", F.col("policy_id")).withColumnRenamed("txn_type", "raw_type")
     rows = classify_types(rows, settings)
     quarantined = rows.where(F.col("txn_type").isNull()).select(
@@ -392,13 +400,15 @@ def premium_ledger(
             for c in PREMIUM_LEDGER_COLUMNS
         ]
     )
-    proj = projected.join(
+    by_contract = latest_by(
+        dimension.where(~F.col("is_rider")).select("contract_id", "src_seq", F.col("policy_id").alias("__own")), "contract_id"
+    ).drop("src_seq")
+    proj = projected.join(by_contract, "contract_id", "left").withColumn("policy_id", F.coalesce("__own", "policy_id")).join(
         dimension.select(
             "policy_id", "billing_type", "product", "contract_type",
             F.col("effective_date").alias("policy_effective_date"),
         ),
         "policy_id",
-        "left",
     ).select(
         "policy_id",
         F.lit(None).cast("int").alias("row_no"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrue.config import DEFAULT, Settings
@@ -176,6 +176,47 @@ def carrier_remittance(
     )
 
 
+def operating_result(earned: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Earned revenue less ledger expenses per month, and the running result of the year.
+
+    ``earned`` is ``earned_totals`` and ``expenses`` ``ledger_expenses``. Columns: period,
+    revenue, expenses, result, year_to_date.
+    """
+    both = S.combine(
+        {"revenue": (earned, "total_revenue"), "expenses": (expenses, "amount")}, {"revenue": RATE_AMOUNT, "expenses": MONEY}
+    ).withColumn("result", (F.col("revenue") - F.col("expenses")).cast(RATE_AMOUNT))
+    in_year = Window.partitionBy(F.year("period")).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    return both.withColumn("year_to_date", F.sum("result").over(in_year).cast(RATE_AMOUNT))
+
+
+def rider_carrier_series(due: DataFrame, remitted: DataFrame) -> DataFrame:
+    """The rider carrier's position for every month of the years in which anything was due or remitted.
+
+    Columns: period, due, remitted, remaining, cumulative_remaining, as ``carrier_remittance`` has them.
+    """
+    both = S.combine({"due": (due, "due"), "remitted": (remitted, "remitted")}, {"due": RATE_AMOUNT, "remitted": MONEY})
+    years = both.agg(F.trunc(F.min("period"), "year").alias("lo"), F.add_months(F.trunc(F.max("period"), "year"), 11).alias("hi"))
+    ends = years.select(F.explode(F.array("lo", "hi")).alias("period")).where(F.col("period").isNotNull())
+    nothing = ends.select("period", F.lit(0).cast(RATE_AMOUNT).alias("due"))
+    return carrier_remittance(due.unionByName(nothing), remitted)
+
+
+def rider_carrier_grid(position: DataFrame) -> DataFrame:
+    """Four month-by-year grids in one block of 16 rows each: remitted, due, cumulative and remaining.
+
+    ``position`` is ``rider_carrier_series``. Columns: grid, year, month, row_no, amount.
+    """
+    grids = {"remitted": "remitted", "due": "due", "cumulative": "cumulative_remaining", "remaining": "remaining"}
+    cells = F.array(*[
+        F.struct(F.lit(name).alias("grid"), F.lit(16 * k + 2).alias("top"), F.col(column).cast(RATE_AMOUNT).alias("amount"))
+        for k, (name, column) in enumerate(grids.items())
+    ])
+    month = F.month("period")
+    return position.select("period", F.explode(cells).alias("c")).select(
+        "c.grid", F.year("period").alias("year"), month.alias("month"), (F.col("c.top") + month).alias("row_no"), "c.amount"
+    )
+
+
 def remittances_by_month(remittances: DataFrame) -> DataFrame:
     """Amounts remitted to the rider carrier by month. Columns: period, remitted."""
     return (

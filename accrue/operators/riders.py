@@ -16,7 +16,7 @@ from accrue.functions.dates import month_offset, month_start
 from accrue.functions.money import MONEY, cents, cents_long, dec, from_cents, rdiv
 from accrue.operators.amortization import contract_anchors, monthly_sum, stub_amortize
 from accrue.operators.ledger import latest_by
-from accrue.operators.policies import contains
+from accrue.operators.policies import FLAT, MIDTERM, REWRITE, contains, not_status
 
 ANNUAL_COLUMNS = [
     "label", "policy_id", "contract_id", "status", "payment_plan", "start_date", "installment",
@@ -37,7 +37,7 @@ def label_start_date(label_col) -> F.Column:
 
 
 def snapped_installments(payments: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Rider payments snapped to the unit price. Columns: label, installment."""
+    """Rider payments snapped to the unit price. Columns: label, installment, rider_paid."""
     unit_c = int(settings.rider_unit_price * 100)
     rows = payments.where(F.col("coverage_start").isNotNull()).select(
         first_label(F.col("labels")).alias("label"), "rider_paid"
@@ -49,7 +49,7 @@ def snapped_installments(payments: DataFrame, settings: Settings = DEFAULT) -> D
         snapped = F.when(
             F.col("label").isin(*settings.rider_exempt_labels), F.col("rider_paid")
         ).otherwise(snapped)
-    rows = rows.select("label", snapped.cast(MONEY).alias("installment"))
+    rows = rows.select("label", snapped.cast(MONEY).alias("installment"), "rider_paid")
     return rows.where(F.col("installment") > 0)
 
 
@@ -110,6 +110,53 @@ def unmatched_payment_labels(payments: DataFrame, policies: DataFrame, settings:
     return modal.join(policies.select("label"), "label", "left_anti").select("label")
 
 
+def rejected_rider_payments(payments: DataFrame, policies: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Labels whose rider payments cannot become annual premium, and why.
+
+    Either no policy has the label, or the payment plan of one that has it is unknown. Columns:
+    label, policy_id, reason, payment_plan, installment, n_payments, paid.
+    """
+    paid = snapped_installments(payments, settings).groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_payments"), F.sum("rider_paid").cast(MONEY).alias("paid")
+    )
+    labels = modal_installments(payments, settings).join(paid, "label")
+    own = policies.select("label", "policy_id", "payment_plan", "status", F.lit(True).alias("__found"))
+    rows = labels.join(own, "label", "left")
+    known = F.coalesce(F.col("payment_plan").isin(*settings.plan_multipliers), F.lit(False))
+    dropped = contains(F.col("status"), "Flat") | contains(F.col("status"), "Rewrite")
+    reason = F.when(F.col("__found").isNull(), F.lit("no policy")).when(~known & ~dropped, F.lit("unknown plan"))
+    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "label", "policy_id", "reason", "payment_plan", "installment", "n_payments", "paid"
+    )
+
+
+def rider_transactions(policies: DataFrame, terms: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """A register for the billable amount of each rider, and a cancel for cancelled ones.
+
+    ``terms`` is ``policy_terms``: a midterm cancel is dated at the policy's expiry, a flat one
+    processed then. Columns: policy_id, txn_type, parent_policy_id, premium, effective_date, process_date.
+    """
+    rows = policies.where(contains(F.col("product_line"), settings.rider_marker) & not_status(REWRITE)).join(
+        terms.select("policy_id", "expiry"), "policy_id", "left"
+    )
+
+    def row(txn_type: str, premium, effective: str, process: str) -> F.Column:
+        return F.struct(
+            F.lit(txn_type).alias("txn_type"), F.coalesce(premium, F.lit(0)).cast(MONEY).alias("premium"),
+            F.col(effective).alias("effective_date"), F.col(process).alias("process_date"),
+        )
+
+    register = row("REGISTER", F.col("rider_billable"), "effective_date", "effective_date")
+    events = (
+        F.when(F.col("status") == MIDTERM, F.array(register, row("CANCEL - MIDTERM", F.lit(0), "expiry", "expiry")))
+        .when(F.col("status") == FLAT, F.array(register, row("CANCEL - FLAT", F.lit(0), "effective_date", "expiry")))
+        .otherwise(F.array(register))
+    )
+    return rows.select(
+        F.concat("policy_id", F.lit(settings.rider_id_suffix)).alias("__rider"), F.col("policy_id").alias("parent_policy_id"), F.explode(events).alias("e")
+    ).select(F.col("__rider").alias("policy_id"), "e.txn_type", "parent_policy_id", "e.premium", "e.effective_date", "e.process_date")
+
+
 def rider_written_rows(annual: DataFrame, primary: DataFrame) -> DataFrame:
     """Annual, final (prorated if cancelled) and adjustment per rider label."""
     anchors = contract_anchors(primary).select("contract_id", "cancel_date")

@@ -157,6 +157,17 @@ def lead_funnel(leads: DataFrame, history: DataFrame, settings: Settings = DEFAU
     ).agg(F.count(F.lit(1)).cast("bigint").alias("total"))
 
 
+def lead_funnel_cumulative(funnel: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The funnel in which each step also counts the leads that went further.
+
+    ``funnel`` is ``lead_funnel``; the columns are the same.
+    """
+    steps = F.array(*[F.lit(s) for s in settings.lead_steps])
+    passed = F.slice(steps, F.lit(1), F.array_position(steps, F.col("step")).cast("int"))
+    keys = ["effective_year", "effective_month", "created_year", "created_month"]
+    return funnel.select(*keys, F.explode(passed).alias("step"), "total").groupBy(*keys, "step").agg(F.sum("total").alias("total"))
+
+
 def quarantined_leads(leads: DataFrame, history: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Leads whose (recovered) stage is in none of the funnel lists."""
     rows = funnel_steps(leads, history, settings)
@@ -183,43 +194,50 @@ def _fold_map(settings: Settings):
     return F.create_map(*pairs)
 
 
-def prospect_stages(prospects: DataFrame, year: int, settings: Settings = DEFAULT) -> DataFrame:
-    """Fold prospect stages, default a missing effective month to 0 and stamp the year."""
+def fold_prospects(prospects: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Prospects with coarser stages.
+
+    ``prospects`` has created_year, created_month, effective_year, effective_month, class_code, stage
+    and total.
+    """
     folded = F.coalesce(F.try_element_at(_fold_map(settings), F.col("stage")), F.col("stage"))
-    return prospects.withColumn("stage", folded).withColumn(
-        "effective_month", F.coalesce(F.col("effective_month"), F.lit(0))
-    ).withColumn("year", F.lit(year))
+    return prospects.withColumn("stage", folded)
 
 
 def prospect_totals(prospects: DataFrame) -> DataFrame:
-    """Prospects summed by created month, effective month and class code (NULL keys dropped)."""
-    keys = ["created_month", "effective_month", "class_code"]
-    rows = prospects
-    for k in keys:
-        rows = rows.where(F.col(k).isNotNull())
-    return rows.groupBy(*keys).agg(F.sum("total").cast("bigint").alias("total"))
+    """Folded prospects by created and effective month, class code and stage (null months and codes dropped)."""
+    keys = ["created_year", "created_month", "effective_year", "effective_month", "class_code"]
+    rows = prospects.dropna(subset=keys)
+    return rows.groupBy(*keys, "stage").agg(F.sum("total").cast("bigint").alias("total"))
+
+
+def _stage_counts(stages: Sequence[str]) -> list[F.Column]:
+    counts = [F.sum(F.when(F.col("stage") == s, F.col("total")).otherwise(0)).cast("bigint").alias(s.lower().replace(" ", "_")) for s in stages]
+    return [F.sum("total").cast("bigint").alias("total"), *counts]
+
 
+PROSPECT_STAGES = ("Risk", "Market Approved", "Sales Approved")
 
-def prospect_grids(prospects: DataFrame, cutoff: int = 4, stages: Sequence[str] = ("Risk", "Market Approved", "Sales Approved")) -> DataFrame:
-    """Prospect counts by created month and by effective month, overall and per stage.
 
-    By effective month only prospects created after the cutoff month, or
-    created at or before it but effective after it (an early import), and
-    effective after they were created, count. Columns: view, month, total and
-    one column per stage.
+def prospect_grids(prospects: DataFrame, cutoff: int = 4, stages: Sequence[str] = PROSPECT_STAGES) -> DataFrame:
+    """Folded prospects by year and month, created or effective, overall and per stage.
+
+    Prospects of the ``cutoff`` month or earlier in a year came with an import. By effective month
+    they count only if they are effective after that month of the same year, and later ones only if they
+    are effective after the month they were created in. Columns: view, year, month, total and
+    one per stage.
     """
-    def counts(df: DataFrame, month_col: str, view: str) -> DataFrame:
-        aggs = [F.sum("total").cast("bigint").alias("total")] + [
-            F.sum(F.when(F.col("stage") == s, F.col("total")).otherwise(0)).cast("bigint").alias(
-                s.lower().replace(" ", "_")
-            )
-            for s in stages
-        ]
-        return df.groupBy(F.col(month_col).alias("month")).agg(*aggs).withColumn("view", F.lit(view))
-
-    created = counts(prospects.where(F.col("created_month").isNotNull()), "created_month", "created")
-    c, e = F.col("created_month"), F.col("effective_month")
-    early = ((c <= cutoff) & (e > cutoff)) | ((c > cutoff) & (c < e))
-    effective = counts(prospects.where(early), "effective_month", "effective")
-    out = created.unionByName(effective)
-    return out.select("view", "month", "total", *[s.lower().replace(" ", "_") for s in stages])
+    def counts(df: DataFrame, view: str) -> DataFrame:
+        keys = [F.col(f"{view}_year").alias("year"), F.col(f"{view}_month").alias("month")]
+        return df.groupBy(*keys).agg(*_stage_counts(stages)).withColumn("view", F.lit(view))
+
+    created = prospects.dropna(subset=["created_year", "created_month"])
+    c, e = F.col("created_month"), F.col("effective_month") + 12 * (F.col("effective_year") - F.col("created_year"))
+    effective = created.where(F.when(c <= cutoff, e > cutoff).otherwise(e > c))
+    out = counts(created, "created").unionByName(counts(effective, "effective"))
+    return out.select("view", "year", "month", "total", *[s.lower().replace(" ", "_") for s in stages])
+
+
+def prospect_classes(prospects: DataFrame, stages: Sequence[str] = PROSPECT_STAGES) -> DataFrame:
+    """Folded prospects by class code, overall and per stage."""
+    return prospects.where(F.col("class_code").isNotNull()).groupBy("class_code").agg(*_stage_counts(stages))

@@ -76,18 +76,3 @@ def running_sum(value: Column | str, partition: Sequence[str] = ()) -> Column:
         )
     v = F.col(value) if isinstance(value, str) else value
     return F.sum(v).over(w)
-
-
-def month_year_grid(series: DataFrame, value: str, years: Sequence[int]) -> DataFrame:
-    """Month rows by year columns, zero-filled. Columns: month, one per year."""
-    grid = (
-        series.withColumn("__year", F.year("period"))
-        .groupBy(F.month("period").alias("month"))
-        .pivot("__year", list(years))
-        .agg(F.sum(value))
-    )
-    months = series.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
-    out = months.join(grid, "month", "left")
-    return out.select(
-        "month", *[F.coalesce(F.col(str(y)), F.lit(0)).alias(str(y)) for y in years]
-    ).orderBy("month")

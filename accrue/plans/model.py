@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from accrue.config import DEFAULT, Settings
-from accrue.operators import audits, cohorts, customers, earning, ledger, policies, quality, sales, books
+from accrue.operators import audits, books, cohorts, customers, earning, ledger, policies, portfolio, quality, riders, sales
 from accrue.operators import amortization as am
 from accrue.session import stage
 from accrue.sources.landed import Sources
@@ -80,10 +80,16 @@ class ModelParts:
     def projected(self) -> DataFrame:
         return audits.projected_audits(self.populations, self.src.primary_txns, self.cohorts, self.settings)
 
+    @cached_property
+    def rider_rows(self) -> DataFrame:
+        s = self.src
+        terms = policies.policy_terms(s.policies, s.primary_txns, s.other_txns, self.settings)
+        return riders.rider_transactions(s.policies, terms, self.settings)
+
     @cached_property
     def premium_and_quarantine(self):
         written, quarantined = ledger.premium_ledger(
-            self.dimension_wide, self.allocation, self.restated, self.projected, self.settings
+            self.dimension_wide, self.allocation, self.restated, self.projected, self.rider_rows, self.settings
         )
         return stage(written), quarantined
 
@@ -289,7 +295,7 @@ def dq_unmapped_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keys that must be unique but repeat: contract headers, record ids and landing order."""
+    """Keys that must be unique but repeat: contract headers, record ids, landing order, daily balances."""
     s = Sources(spark, source_dir)
     checks = [
         quality.duplicate_keys(quality.contract_headers(s.primary_txns), ["contract_id"], "contract_headers"),
@@ -300,6 +306,7 @@ def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         quality.duplicate_keys(s.payments, ["payment_id"], "payments"),
         quality.duplicate_keys(s.deals, ["deal_id"], "deals"),
         quality.duplicate_keys(s.leads, ["lead_id"], "leads"),
+        quality.duplicate_keys(s.optional("balances"), ["account", "balance_date"], "balances"),
     ]
     out = checks[0]
     for c in checks[1:]:
@@ -337,3 +344,41 @@ def ledger_expenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def balance_sheet_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly balance-sheet movement by account type."""
     return books.balance_sheet_movements(Sources(spark, source_dir).gl)
+
+
+def rider_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A register for each rider and a cancel for cancelled ones."""
+    return ModelParts(spark, source_dir).rider_rows
+
+
+def book_of_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policies, customers, premium and revenue by start month, producer, state and product."""
+    parts = ModelParts(spark, source_dir)
+    return portfolio.book_of_business(parts.dimension_wide, parts.src.policies, parts.targets)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each cohort month that still have cover at each age."""
+    return portfolio.cohort_retention(ModelParts(spark, source_dir).dimension_wide)
+
+
+def premium_development(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Written premium of each start month by the age at which it was processed."""
+    parts = ModelParts(spark, source_dir)
+    return portfolio.premium_development(parts.dimension_wide, parts.txns)
+
+
+def lead_funnel_cumulative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leads by month and funnel step, each step with the leads that went further."""
+    return sales.lead_funnel_cumulative(lead_funnel(spark, source_dir))
+
+
+def lead_totals_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pre-counted leads by effective month and governing class code."""
+    return sales.lead_totals(Sources(spark, source_dir).table("lead_counts"))
+
+
+def bank_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily bank balances against the cash lines between them."""
+    s = Sources(spark, source_dir)
+    return books.bank_reconciliation(s.table("cash"), s.table("balances"))

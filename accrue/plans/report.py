@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accrue.config import DEFAULT, Settings
 from accrue.operators import amortization as am
-from accrue.operators import fees, monthly, riders
+from accrue.operators import books, fees, monthly, riders
 from accrue.session import stage
 from accrue.sources.landed import Sources
 
@@ -41,6 +41,11 @@ class ReportParts:
     def rider_written(self) -> DataFrame:
         return stage(riders.rider_written_premium(self.rider_annual, self.src.primary_txns))
 
+    @cached_property
+    def remitted(self) -> DataFrame:
+        """Monthly remittances to the rider carrier; none where the folder has no such table."""
+        return monthly.remittances_by_month(self.src.optional("remittances"))
+
     @cached_property
     def rider_earned(self) -> DataFrame:
         return stage(riders.rider_earned_premium(self.rider_annual, self.src.primary_txns, self.settings))
@@ -130,20 +135,22 @@ def customer_liability(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def carrier_remittance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rider carrier position: due, remitted, remaining and negated running remaining.
-
-    Remittances are read from ``remittances.parquet`` when the folder has one;
-    without it nothing has been remitted yet.
-    """
+    """Rider carrier position: due, remitted, remaining and negated running remaining."""
     parts = ReportParts(spark, source_dir)
     due = riders.rider_carrier_due(parts.rider_written, parts.settings)
-    remitted = None
-    try:
-        remitted = monthly.remittances_by_month(parts.src.table("remittances"))
-    except Exception as exc:  # a folder without remittances
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    return monthly.carrier_remittance(due, remitted, parts.start, parts.end)
+    return monthly.carrier_remittance(due, parts.remitted, parts.start, parts.end)
+
+
+def rejected_rider_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rider payments without a policy or with an unknown payment plan."""
+    s = Sources(spark, source_dir)
+    return riders.rejected_rider_payments(s.payments, s.policies)
+
+
+def operating_result(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earned revenue less ledger expenses per month and year to date."""
+    parts = ReportParts(spark, source_dir)
+    return monthly.operating_result(parts.earned_totals, books.ledger_expenses(parts.src.gl, parts.settings))
 
 
 def counterparty_balances(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,21 +42,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or None
 
 
-def cut_lineage(spark: SparkSession, df):
-    """Materialise a result reused by several outputs.
-
-    With a shared checkpoint folder the result is checkpointed there, which
-    survives the loss of executors; without one it is persisted and Spark
-    recomputes lost blocks from lineage.
-    """
-    folder = checkpoint_dir(spark)
-    if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def stage(df):
     """Mark a result that several later steps reuse.
 

@@ -68,6 +68,22 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("account_type", "string"), ("debit", MONEY), ("credit", MONEY), ("memo", "string"),
         ("src_seq", "bigint"),
     ],
+    "remittances": [("effective_date", "date"), ("net_remit", MONEY), ("src_seq", "bigint")],
+    "cash": [("txn_date", "date"), ("account", "string"), ("amount", MONEY), ("src_seq", "bigint")],
+    "balances": [
+        ("account", "string"), ("balance_date", "date"), ("closing_balance", MONEY), ("src_seq", "bigint"),
+    ],
+    "lead_counts": [
+        ("effective_year", "int"), ("effective_month", "int"), ("class_code", "string"), ("total", "bigint"),
+        ("src_seq", "bigint"),
+    ],
+    "processor_txns": [
+        ("available_on", "timestamp"), ("type", "string"), ("reporting_category", "string"), ("source", "string"),
+        ("amount", MONEY), ("fee", MONEY),
+    ],
+    "lender_txns": [("txn_date", "date"), ("txn_type", "string"), ("amount", MONEY)],
+    "lender_schedule": [("due_date", "date"), ("paid_date", "date"), ("amount", "string")],
+    "carrier_statement": [("policy_effective_date", "date"), ("open_amount", MONEY)],
 }
 
 
@@ -84,6 +100,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def has_table(spark: SparkSession, source_dir: str, name: str) -> bool:
+    """Whether ``<source_dir>/<name>.parquet`` exists, on any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 class Sources:
     """Lazy access to the landed tables of one folder."""
 
@@ -94,6 +116,12 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
+    def optional(self, name: str) -> DataFrame:
+        """The table, or no rows of its schema where the folder has none."""
+        if has_table(self.spark, self.source_dir, name):
+            return self.table(name)
+        return self.spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in SCHEMAS[name]))
+
     @cached_property
     def policies(self) -> DataFrame:
         return self.table("policies")

@@ -44,16 +44,21 @@ def test_scoped_deals_or_of_and_groups_null_safe(spark):
 
 def test_prospect_grids_count_early_imports_by_effective_month(spark):
     prospects = spark.createDataFrame(
-        [(2, 6, "x", "Bureau", 3), (5, 7, "x", "Sales Declined", 2), (5, 5, "x", "Sales Approved", 4),
-         (3, None, "x", "Market Hold", 1), (6, 3, "x", "Other", 9)],
-        "created_month int, effective_month int, class_code string, stage string, total bigint",
+        [(2020, 2, 2020, 6, "x", "Bureau", 3), (2020, 5, 2020, 7, "x", "Sales Declined", 2),
+         (2020, 5, 2020, 5, "x", "Sales Approved", 4), (2020, 3, None, None, "x", "Market Hold", 1),
+         (2020, 6, 2020, 3, "x", "Other", 9), (2020, 11, 2021, 2, "x", "Sales Approved", 5), (2021, 2, 2021, 3, None, "Bureau", 7)],
+        "created_year int, created_month int, effective_year int, effective_month int, class_code string, stage string, total bigint",
     )
-    folded = sales.prospect_stages(prospects, year=2020)
-    rows = {(r["view"], r["month"]): r.asDict() for r in sales.prospect_grids(folded).collect()}
-    assert rows[("created", 2)]["total"] == 3 and rows[("created", 2)]["risk"] == 3
-    assert rows[("created", 5)]["total"] == 6 and rows[("created", 5)]["market_approved"] == 2
-    assert rows[("created", 5)]["sales_approved"] == 4
-    # effective view: (2 -> 6) early import, (5 -> 7) created after cutoff and before effective;
-    # (5 -> 5) not after creation, (3 -> 0) and (6 -> 3) not counted
-    assert {k for k in rows if k[0] == "effective"} == {("effective", 6), ("effective", 7)}
-    assert rows[("effective", 6)]["risk"] == 3 and rows[("effective", 7)]["market_approved"] == 2
+    folded = sales.fold_prospects(prospects)
+    rows = {(r["view"], r["year"], r["month"]): r.asDict() for r in sales.prospect_grids(folded).collect()}
+    assert rows["created", 2020, 2]["total"] == 3 and rows["created", 2020, 2]["risk"] == 3
+    assert rows["created", 2021, 2]["total"] == 7
+    assert rows["created", 2020, 5]["market_approved"] == 2 and rows["created", 2020, 5]["sales_approved"] == 4
+    # February to June is an early import, May to July and November to next February come after
+    # creation; the others are not after creation, or an import effective before its cutoff
+    assert {k[1:] for k in rows if k[0] == "effective"} == {(2020, 6), (2020, 7), (2021, 2)}
+    assert rows["effective", 2021, 2]["sales_approved"] == 5
+    totals = {(r["created_month"], r["stage"]): r["total"] for r in sales.prospect_totals(folded).collect()}
+    assert totals == {(2, "Risk"): 3, (5, "Market Approved"): 2, (5, "Sales Approved"): 4, (6, "Other"): 9, (11, "Sales Approved"): 5}
+    classes = {r["class_code"]: (r["total"], r["risk"]) for r in sales.prospect_classes(folded).collect()}
+    assert classes == {"x": (24, 4)}
