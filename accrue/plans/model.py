@@ -87,15 +87,14 @@ class ModelParts:
         return riders.rider_transactions(s.policies, terms, self.settings)
 
     @cached_property
-    def premium_and_quarantine(self):
-        written, quarantined = ledger.premium_ledger(
+    def premium_and_quarantine(self) -> tuple[DataFrame, DataFrame]:
+        return ledger.premium_ledger(
             self.dimension_wide, self.allocation, self.restated, self.projected, self.rider_rows, self.settings
         )
-        return stage(written), quarantined
 
     @cached_property
     def premium_ledger(self) -> DataFrame:
-        return self.premium_and_quarantine[0]
+        return stage(self.premium_and_quarantine[0])
 
     @cached_property
     def customer_rows(self) -> DataFrame:
@@ -151,8 +150,8 @@ def customer_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def policy_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per policy and product with rider split, billing, cohort and term."""
-    parts = ModelParts(spark, source_dir)
-    return parts.dimension_wide.select(*policies.DIMENSION_COLUMNS)
+    s = Sources(spark, source_dir)
+    return policies.policy_dimension(s.policies, s.loans, s.primary_txns, s.other_txns)
 
 
 def normalized_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,7 +172,8 @@ def coverage_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def written_revenue_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each policy's revenue target spread over its written rows."""
-    return ModelParts(spark, source_dir).allocation.select(*ledger.ALLOCATION_COLUMNS)
+    parts = ModelParts(spark, source_dir)
+    return ledger.written_revenue_allocation(parts.txns, parts.targets).select(*ledger.ALLOCATION_COLUMNS)
 
 
 def restate_commission(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def projected_audits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def premium_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The finished written premium ledger, projected audits included."""
-    return ModelParts(spark, source_dir).premium_ledger
+    return ModelParts(spark, source_dir).premium_and_quarantine[0]
 
 
 def bind_cancel_events(spark: SparkSession, source_dir: str) -> DataFrame:

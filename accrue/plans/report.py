@@ -7,6 +7,7 @@ shared series once per job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,24 @@ from accrue.session import stage
 from accrue.sources.landed import Sources
 
 
+def read_once(df: DataFrame) -> DataFrame:
+    """Leave a series that has a single reader in its plan."""
+    return df
+
+
 class ReportParts:
-    """Shared series of the monthly report, built lazily."""
+    """Shared series of the monthly report, each built when first asked for.
+
+    ``keep`` is applied to every series. Jobs that read a series several times stage it; jobs that read
+    each one once pass ``read_once``.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT, keep: Callable[[DataFrame], DataFrame] = stage
+    ):
         self.src = Sources(spark, source_dir)
         self.settings = settings
+        self.keep = keep
 
     @property
     def start(self):
@@ -35,11 +48,11 @@ class ReportParts:
 
     @cached_property
     def rider_annual(self) -> DataFrame:
-        return stage(riders.rider_annual_premium(self.src.payments, self.src.policies, self.settings))
+        return self.keep(riders.rider_annual_premium(self.src.payments, self.src.policies, self.settings))
 
     @cached_property
     def rider_written(self) -> DataFrame:
-        return stage(riders.rider_written_premium(self.rider_annual, self.src.primary_txns))
+        return self.keep(riders.rider_written_premium(self.rider_annual, self.src.primary_txns))
 
     @cached_property
     def remitted(self) -> DataFrame:
@@ -48,27 +61,27 @@ class ReportParts:
 
     @cached_property
     def rider_earned(self) -> DataFrame:
-        return stage(riders.rider_earned_premium(self.rider_annual, self.src.primary_txns, self.settings))
+        return self.keep(riders.rider_earned_premium(self.rider_annual, self.src.primary_txns, self.settings))
 
     @cached_property
     def wc_written(self) -> DataFrame:
-        return stage(am.wc_written_premium(self.src.primary_txns))
+        return self.keep(am.wc_written_premium(self.src.primary_txns))
 
     @cached_property
     def wc_earned(self) -> DataFrame:
-        return stage(am.wc_earned_premium(self.src.primary_txns, self.settings))
+        return self.keep(am.wc_earned_premium(self.src.primary_txns, self.settings))
 
     @cached_property
     def commission_earned(self) -> DataFrame:
-        return stage(am.commission_earned(self.src.rating, self.src.primary_txns, self.settings))
+        return self.keep(am.commission_earned(self.src.rating, self.src.primary_txns, self.settings))
 
     @cached_property
     def written_revenue(self) -> DataFrame:
-        return stage(monthly.written_revenue_monthly(self.src.rating, self.rider_written, self.settings))
+        return self.keep(monthly.written_revenue_monthly(self.src.rating, self.rider_written, self.settings))
 
     @cached_property
     def earned_totals(self) -> DataFrame:
-        return stage(monthly.earned_totals(self.wc_earned, self.rider_earned, self.commission_earned, self.settings))
+        return self.keep(monthly.earned_totals(self.wc_earned, self.rider_earned, self.commission_earned, self.settings))
 
 
 def contract_anchors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,47 +91,47 @@ def contract_anchors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wc_earned_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly earned WC premium by stub amortisation of each primary transaction."""
-    return ReportParts(spark, source_dir).wc_earned
+    return ReportParts(spark, source_dir, keep=read_once).wc_earned
 
 
 def wc_written_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly WC written premium: registered, adjustments and final."""
-    return ReportParts(spark, source_dir).wc_written
+    return ReportParts(spark, source_dir, keep=read_once).wc_written
 
 
 def commission_earned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly earned WC commission from each rating line's unrounded commission."""
-    return ReportParts(spark, source_dir).commission_earned
+    return ReportParts(spark, source_dir, keep=read_once).commission_earned
 
 
 def rider_annual_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     """Annual rider premium inferred from the most common installment."""
-    return ReportParts(spark, source_dir).rider_annual
+    return ReportParts(spark, source_dir, keep=read_once).rider_annual
 
 
 def rider_written_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly rider written premium: registered, cancellation adjustment and final."""
-    return ReportParts(spark, source_dir).rider_written
+    return ReportParts(spark, source_dir, keep=read_once).rider_written
 
 
 def rider_earned_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly earned rider premium by stub amortisation with a prorated true-up."""
-    return ReportParts(spark, source_dir).rider_earned
+    return ReportParts(spark, source_dir, keep=read_once).rider_earned
 
 
 def written_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly written revenue: WC commission, rider share and total."""
-    return ReportParts(spark, source_dir).written_revenue
+    return ReportParts(spark, source_dir, keep=read_once).written_revenue
 
 
 def earned_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly earned premium and revenue for WC and rider, with totals."""
-    return ReportParts(spark, source_dir).earned_totals
+    return ReportParts(spark, source_dir, keep=read_once).earned_totals
 
 
 def average_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly total final premium, new registrations and average premium."""
-    parts = ReportParts(spark, source_dir)
+    parts = ReportParts(spark, source_dir, keep=read_once)
     return monthly.average_premium(parts.wc_written, parts.rider_written, parts.src.primary_txns)
 
 
@@ -149,7 +162,7 @@ def rejected_rider_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def operating_result(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earned revenue less ledger expenses per month and year to date."""
-    parts = ReportParts(spark, source_dir)
+    parts = ReportParts(spark, source_dir, keep=read_once)
     return monthly.operating_result(parts.earned_totals, books.ledger_expenses(parts.src.gl, parts.settings))
 
 

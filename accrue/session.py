@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution re-plans joins and coalesces partitions at run time, and
 # splits skewed join partitions (one customer holds a large share of rows).
@@ -42,20 +42,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or None
 
 
-def stage(df):
-    """Mark a result that several later steps reuse.
+def stage(df: DataFrame) -> DataFrame:
+    """Keep a result that several later steps read.
 
-    With a shared checkpoint folder the result is checkpointed lazily: it is
-    written there when first computed, later steps read it back, and both the
-    lineage and the logical plan stop at it, so executor loss does not recompute
-    the steps before it and the plans built on top of it stay small. Without a
-    checkpoint folder it is persisted (memory, spilling to disk).
+    With a shared checkpoint folder it is computed now and written there once, so that the loss
+    of an executor does not repeat the steps before it and the plans built on top of it stay small.
+    Without one it is persisted when first computed (memory, spilling to disk).
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
-    persisted = df.persist()
     if not folder:
-        return persisted
+        return df.persist()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    return persisted.checkpoint(eager=False)
+    return df.checkpoint(eager=True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,12 +51,34 @@ def blank_to_null(col) -> F.Column:
     return F.when(F.trim(col) == "", F.lit(None)).otherwise(col)
 
 
+def in_source_order(raw: DataFrame, name: str, base: int) -> DataFrame:
+    """Number the rows of a file source from ``base`` on: by file name, then by place in the file.
+
+    Spark packs the blocks of the files into tasks by size, so rows are numbered within their block,
+    and each block is moved on by the rows of the blocks before it.
+    """
+    rows = raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__at"),
+    )
+    earlier = Window.orderBy("__f", "__s").rowsBetween(Window.unboundedPreceding, -1)  # a row per block
+    blocks = rows.groupBy(F.col("__file").alias("__f"), F.col("__start").alias("__s")).count()
+    blocks = blocks.select("__f", "__s", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy("__file", "__start").orderBy("__at"))
+    joined = rows.withColumn("__place", place).join(blocks, (F.col("__file") == F.col("__f")) & (F.col("__start") == F.col("__s")))
+    return joined.select(*raw.columns, (F.lit(base) + F.col("__before") + F.col("__place")).alias(name))
+
+
 def read_record_export(
     spark: SparkSession, path: str, table: str, list_separator: str = "||", seq_base: int = 0
 ) -> DataFrame:
-    """Read one export and return rows shaped like the landed table."""
+    """Read one export and return rows shaped like the landed table, numbered in source order."""
     spec = EXPORT_SPECS[table]
     raw = spark.read.schema(export_schema(table)).json(path)
+    if "src_seq" in dict(SCHEMAS[table]):
+        raw = in_source_order(raw, "src_seq", seq_base)
     cols = []
     for col, typ in SCHEMAS[table]:
         if col == "src_seq":
@@ -72,7 +94,7 @@ def read_record_export(
             value = F.lower(value) == "true"
         cols.append(value.try_cast(typ).alias(col) if typ not in ("string", "boolean") else value.alias(col))
     if "src_seq" in dict(SCHEMAS[table]):
-        cols.append((F.lit(seq_base) + F.monotonically_increasing_id()).alias("src_seq"))
+        cols.append(F.col("src_seq"))
     return raw.select(*cols)
 
 
@@ -85,13 +107,13 @@ def land_record_exports(
 ) -> DataFrame:
     """Land every export under ``export_dir`` (``<table>.json``) as ``<landed_dir>/<table>.parquet``.
 
-    Each table gets its own landing-order range. Returns one row per table
+    Each table gets its own landing-order range of 10^15 numbers. Returns one row per table
     with the number of landed rows, read back from the written tables.
     """
     summaries = None
     for i, table in enumerate(tables):
         df = read_record_export(
-            spark, f"{export_dir.rstrip('/')}/{table}.json", table, list_separator, (i + 1) * 10**12
+            spark, f"{export_dir.rstrip('/')}/{table}.json", table, list_separator, (i + 1) * 10**15
         )
         target = f"{landed_dir.rstrip('/')}/{table}.parquet"
         df.write.mode("overwrite").parquet(target)
