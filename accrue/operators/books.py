@@ -98,15 +98,17 @@ def uncovered_cash(cash: DataFrame, balances: DataFrame) -> DataFrame:
     return cash.join(spans, "account", "left").where(~F.coalesce(covered, F.lit(False))).select(cash.columns)
 
 
-def closing_balances(balances: DataFrame, accounts: Sequence[str]) -> DataFrame:
-    """Month-end balance per tracked account carried forward, and their sum.
+def closing_balances(balances: DataFrame, accounts: Sequence[str] = ()) -> DataFrame:
+    """Month-end balance per tracked account (all without a choice) carried forward, and their sum.
 
     The months are those in which any account has a balance. Each account
     gives its latest balance in or before the month; before its first row it
     gives its first-ever balance. Columns: period, account, closing_balance,
     and a row per period with account NULL holding the sum.
     """
-    rows = balances.where(F.col("account").isin(*accounts) & F.col("balance_date").isNotNull())
+    rows = balances.where(F.col("account").isNotNull() & F.col("balance_date").isNotNull())
+    if accounts:
+        rows = rows.where(F.col("account").isin(*accounts))
     rows = rows.withColumn("period", month_start(F.col("balance_date")))
     month_end = rows.groupBy("account", "period").agg(
         F.max(F.struct("balance_date", "closing_balance")).alias("__b")
@@ -117,7 +119,10 @@ def closing_balances(balances: DataFrame, accounts: Sequence[str]) -> DataFrame:
     months = balances.where(F.col("balance_date").isNotNull()).select(
         month_start(F.col("balance_date")).alias("period")
     ).distinct()
-    spine = months.select("period", F.explode(F.array(*[F.lit(a) for a in accounts])).alias("account"))
+    # The calendar as one array, so each account is spread over its months without a cross join.
+    calendar = months.agg(F.collect_set("period").alias("__months")).withColumn("__all", F.lit(True))
+    tracked = rows.select("account", F.lit(True).alias("__all")).distinct()
+    spine = tracked.join(calendar, "__all").select("account", F.explode("__months").alias("period"))
     joined = spine.join(month_end, ["account", "period"], "left").join(
         first, F.col("account") == F.col("__fa"), "left"
     )

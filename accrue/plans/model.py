@@ -382,3 +382,19 @@ def bank_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily bank balances against the cash lines between them."""
     s = Sources(spark, source_dir)
     return books.bank_reconciliation(s.table("cash"), s.table("balances"))
+
+
+def trust_movements(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly cash movement per bank account, trust accounts with the sign flipped."""
+    return books.trust_movements(Sources(spark, source_dir).table("cash"), settings.trust_accounts)
+
+
+def closing_balances(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Month-end balance per tracked bank account, and their sum; repeated account days are left out."""
+    balances = books.single_balances(Sources(spark, source_dir).table("balances"))
+    return books.closing_balances(balances, settings.tracked_accounts)
+
+
+def lead_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pre-counted leads by effective month."""
+    return sales.lead_totals(Sources(spark, source_dir).table("lead_counts"), by_class=False)
