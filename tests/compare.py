@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "policies", "primary_txns", "other_txns", "rating", "audits", "loans", "payments",
-    "reconciliation", "deals", "leads", "lead_history", "gl",
+    "reconciliation", "deals", "leads", "lead_history", "gl", "cash", "balances", "lead_counts",
 ]
 
 
