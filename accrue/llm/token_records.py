@@ -91,7 +91,7 @@ class LibraryEncoder:
                 found = [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]
                 return np.array([i for ids in found for i in ids], np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
-            self.cache = WordCache(space_split, encode_words)
+            self.cache = WordCache(space_split, encode_words, most_words=800_000)
         return self.cache.encode(texts)
 
 

@@ -26,11 +26,17 @@ class WordCache:
     """Encodes texts word by word, for vocabularies whose tokens never span two words.
 
     ``split`` turns a text into words; ``encode`` turns new words into their ids, in one
-    array, and how many each word has. The table is emptied when it holds ``MOST_WORDS``.
+    array, and how many each word has. The table is emptied when it holds ``most_words``, by
+    default ``MOST_WORDS``; a slow ``encode`` is worth a larger one.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.split, self.encode_words = split, encode
+    def __init__(
+        self,
+        split: Callable[[str], list[str]],
+        encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        most_words: int | None = None,
+    ):
+        self.split, self.encode_words, self.most_words = split, encode, most_words
         self.forget()
 
     def forget(self) -> None:
@@ -39,7 +45,7 @@ class WordCache:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.table) > MOST_WORDS:
+        if len(self.table) > (self.most_words or MOST_WORDS):
             self.forget()
         places = [np.array([*map(self.table.__getitem__, self.split(t))], np.int64) for t in texts]
         if new := self.table.new:
