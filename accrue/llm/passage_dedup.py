@@ -7,8 +7,10 @@ minimiser as one packed string instead of window by window. Sorting the windows
 which of them start in a document with a smaller id.
 
 Minimisers that only one document has need no bucket, so their text never travels. A minimiser with
-more than ``HOT`` documents would make one bucket too large; its windows are counted one by one in a
-grouped aggregate, which combines them before they travel. Windows compare by 128-bit hashes.
+more than ``HOT`` documents would make one bucket too large. Its windows are dealt out by their own
+hashes instead, many to a row, and each task first reduces them to the smallest and largest document
+of every different window, so that a passage which a third of all documents share travels once per
+task. Windows compare by 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from accrue.llm.word_cache import slices
 from accrue.llm.word_hashes import mix, run_hashes, shingles, word_hashes
 
 WINDOW, GRAM, HOT = 50, 8, 2000
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 NO_ID = (1 << 63) - 1
 KEY = ["id", "mark"]
 
@@ -51,6 +53,14 @@ def _word_arrays(texts: list) -> list[np.ndarray]:
     return np.split(hashes, ends[:-1])
 
 
+def _some_rows(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows of a batch in slices of bounded text size."""
+    first = 0
+    for part in slices(batch["body"].tolist()):
+        yield batch.iloc[first : first + len(part)]
+        first += len(part)
+
+
 def _list_minimisers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         first = 0
@@ -63,7 +73,7 @@ def _list_minimisers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cut texts into super-k-mers and keep those whose minimiser is listed in ``shared``."""
     for batch in batches:
-        for rows in np.array_split(batch, max(1, len(batch) // 500)):
+        for rows in _some_rows(batch):
             out = []
             for doc_id, mark, text, shared, hashes in zip(*(rows[c] for c in (*KEY, "body", "shared")), _word_arrays(rows["body"].tolist())):
                 of_window = minimisers(hashes)
@@ -118,18 +128,82 @@ def _search_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield search(pd.concat(held, ignore_index=True))
 
 
-def _single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The windows of each text whose minimiser is listed in ``hot``, one by one."""
+def _packed_rows(key: str, keys: np.ndarray, table: np.ndarray) -> pd.DataFrame:
+    """The columns of an integer table, gathered into one binary row for each of ``keys``."""
+    order = np.argsort(keys, kind="stable")
+    keys, table = keys[order], table[:, order]
+    borders = np.flatnonzero(np.diff(keys)) + 1
+    parts = np.split(table, borders, axis=1) if len(keys) else []
+    return pd.DataFrame({key: keys[np.r_[0, borders]] if len(keys) else keys, "data": [np.ascontiguousarray(x).tobytes() for x in parts]})
+
+
+def _unpack(data: bytes, rows: int) -> np.ndarray:
+    return np.frombuffer(data, np.int64).reshape(rows, -1)
+
+
+def _hot_windows(batches: Iterator[pd.DataFrame], parts: int, reduced: bool) -> Iterator[pd.DataFrame]:
+    """Windows whose minimiser is listed in ``hot``: two hashes, document, mark and position.
+
+    ``reduced`` gives only the smallest and largest document of each different window.
+    """
     for batch in batches:
-        for rows in np.array_split(batch, max(1, len(batch) // 500)):
-            out = []
+        for rows in _some_rows(batch):
+            tables = [np.empty((5, 0), np.int64)]
             for doc_id, mark, hot, hashes in zip(*(rows[c] for c in (*KEY, "hot")), _word_arrays(rows["body"].tolist())):
                 at = np.flatnonzero(np.isin(minimisers(hashes), hot))
                 if len(at):
                     first_key, second_key = window_keys(hashes)
-                    out.append(pd.DataFrame({"k1": first_key[at], "k2": second_key[at], "id": doc_id, "mark": mark, "first": at}))
-            if out:
-                yield pd.concat(out)
+                    tables.append(np.stack([first_key[at], second_key[at], np.full(len(at), doc_id), np.full(len(at), mark), at]))
+            table = np.concatenate(tables, axis=1)
+            table = _extremes(table[[0, 1, 2, 2]]) if reduced else table
+            yield _packed_rows("part", table[0] % parts, table)
+
+
+def _extremes(table: np.ndarray) -> np.ndarray:
+    """The smallest and largest document of each different window; rows are two hashes and the two documents."""
+    table = table[:, np.lexsort((table[1], table[0]))]
+    starts = np.flatnonzero(np.r_[table.shape[1] > 0, (np.diff(table[0]) != 0) | (np.diff(table[1]) != 0)])
+    if not len(starts):
+        return table
+    return np.stack([table[0][starts], table[1][starts], np.minimum.reduceat(table[2], starts), np.maximum.reduceat(table[3], starts)])
+
+
+def _merge_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The windows that several documents share, per part."""
+    merged: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, rows in batch.groupby("part"):
+            tables = [_unpack(x, 4) for x in rows["data"]]
+            merged[part] = _extremes(np.concatenate([*tables, merged.get(part, tables[0][:, :0])], axis=1))
+    for part, table in merged.items():
+        yield pd.DataFrame({"part": [part], "shared": [np.ascontiguousarray(table[:3, table[2] < table[3]]).tobytes()]})
+
+
+def _repeated_windows(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+    """Of the hot windows, those that also start in a document with a smaller id, dealt out by document."""
+    for batch in batches:
+        tables = [np.empty((3, 0), np.int64)]
+        for data, known in zip(batch["data"], batch["shared"]):
+            windows, shared = _unpack(data, 5), _unpack(known, 3)
+            both = np.concatenate([shared, windows[:3]], axis=1)
+            order = np.lexsort((np.arange(both.shape[1]), both[1], both[0]))
+            new = np.r_[True, (np.diff(both[0][order]) != 0) | (np.diff(both[1][order]) != 0)]
+            leader = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+            low = np.empty(both.shape[1], np.int64)
+            low[order] = np.where(leader < shared.shape[1], both[2][leader], NO_ID)
+            tables.append(windows[2:, windows[2] > low[shared.shape[1] :]])
+        found = np.concatenate(tables, axis=1)
+        yield _packed_rows("part", found[0] % parts, found)
+
+
+def _join_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of neighbouring windows of each document."""
+    tables = [_unpack(x, 3) for batch in batches for x in batch["data"]]
+    if tables:
+        ids, marks, at = (table := np.concatenate(tables, axis=1))[:, np.lexsort(table[::-1])]
+        starts = np.flatnonzero(np.r_[len(at) > 0, (np.diff(ids) != 0) | (np.diff(marks) != 0) | (np.diff(at) > 1)])
+        ends = np.r_[starts[1:], len(at)] - 1 if len(starts) else starts
+        yield pd.DataFrame({"id": ids[starts], "mark": marks[starts], "first": at[starts], "n": at[ends] - at[starts] + 1})
 
 
 def _drop_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,11 +257,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     span = "id long, mark long, first long, n long"
     in_buckets = packed.repartition("minimiser").sortWithinPartitions("minimiser").mapInPandas(_search_buckets, span)
-    single = touched.where(F.size("hot") > 0).select(*KEY, "body", "hot").mapInPandas(
-        _single_windows, "k1 long, k2 long, id long, mark long, first long"
-    )
-    smallest = single.groupBy("k1", "k2").agg(F.min("id").alias("low"))
-    one_by_one = single.join(smallest, ["k1", "k2"]).where("id > low").select(*KEY, "first", F.lit(1).cast("long").alias("n"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows_of = "part long, data binary"
+    hot = touched.where(F.size("hot") > 0).select(*KEY, "body", "hot")
+    reduced = hot.mapInPandas(lambda b: _hot_windows(b, parts, True), rows_of)
+    common = reduced.repartition("part").mapInPandas(_merge_windows, "part long, shared binary")
+    repeated = hot.mapInPandas(lambda b: _hot_windows(b, parts, False), rows_of).join(common, "part").select("data", "shared").mapInPandas(lambda b: _repeated_windows(b, parts), rows_of)
+    one_by_one = repeated.repartition("part").select("data").mapInPandas(_join_windows, span)
     spans = in_buckets.union(one_by_one).groupBy(*KEY).agg(F.collect_set(F.struct("first", "n")).alias("spans"))
     cleaned = rows.join(spans, KEY, "left").select("id", "body", "spans").mapInPandas(
         _drop_words, "id long, n_words long, n_removed long, kept string"
