@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accrue.llm.shared import ASCII_SPACE, ascii_lower, read_table, sha256_hex, work_folder
+from accrue.llm.shared import ASCII_SPACE, ascii_lower, checkpointed, read_table, sha256_hex, work_folder
 
 HASH = ["h1", "h2"]
 
@@ -82,8 +82,11 @@ class LineRuns:
         return reduce(DataFrame.unionByName, runs).groupBy(*HASH).agg(F.sum("n_docs").alias("n_docs"))
 
     def frequent(self) -> DataFrame:
-        """Hashes of the lines found in at least ``min_docs`` of the documents added so far."""
-        return self._merge(self.runs).where(F.col("n_docs") >= self.min_docs).select(*HASH)
+        """Hashes of the lines found in at least ``min_docs`` of the documents added so far.
+
+        They are written down first, so that a join can split the rows of a very common line.
+        """
+        return checkpointed(self._merge(self.runs).where(F.col("n_docs") >= self.min_docs).select(*HASH))
 
 
 def drop_frequent_lines(
