@@ -5,9 +5,10 @@ tags with their class names. Its importance is the entropy of what it holds over
 of its content (the text below it) and of its presentation (the tags below it). A menu, notice or slogan
 that is the same on every page has little of either, and such branches are removed from each page.
 
-Branches whose tag, role or class name says what they are (menus, adverts, forms, comments and so on)
-go without being weighed, since their text can differ from page to page. If a page marks its article or
-main part, the rest of the page is left out.
+Text that differs from page to page can still be a menu or an advert. So a branch has to be more important
+to stay if its tag, role or class name speaks against it, or if it lies outside the article or main part
+that the page marks. Neither removes a branch that holds the article or most of the text of the page;
+both together remove it unless it holds nearly all.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,6 +26,10 @@ from pyspark.sql import functions as F
 from accrue.llm.shared import read_table, work_folder
 
 LEAST_IMPORTANCE, LEAST_PAGES = 0.15, 10
+# What a branch needs if its name or place speaks against it: both its text and its tags have to differ between pages.
+DOUBTED_IMPORTANCE = 0.75
+# The share of a page's text that keeps a branch if its name or its place speaks against it, and if both do.
+MOST, NEARLY_ALL = 0.5, 0.8
 # Elements that hold no text to read, with everything up to their end tag.
 UNREAD = "script|style|title|textarea|noscript|template|iframe|svg|select|button|object"
 ATTRIBUTES = r"""(?>(?:[^>"']+|"[^"]*"|'[^']*')*)"""
@@ -53,17 +59,19 @@ NOISE_NAMES = frozenset(
 class Page:
     """The text blocks of a page and, for each element of the tree, what the page has there.
 
-    ``blocks`` has a list for each: its text, the elements it lies in, and whether it is in a main part.
-    ``elements`` maps an element to hashes of its content and of the tags in it.
+    ``blocks`` has the text of each and the elements it lies in, outermost first. ``elements`` maps an
+    element to hashes of its content and of the tags in it. ``named`` has the elements whose names
+    speak against them, and ``mains`` the outermost articles and main parts.
     """
 
     def __init__(self, source: str):
-        self.blocks: list[tuple[str, list[int], bool]] = []
+        self.blocks: list[tuple[str, list[int]]] = []
         self.elements: dict[int, list[int]] = {}
-        self.has_main = False
+        self.named: set[int] = set()
+        self.mains: set[int] = set()
         self._pieces: list[str] = []
-        # For each open block: tag, element, whether it is noise, whether it is in a main part.
-        self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        # For each open block: tag, element, whether it is in a main part.
+        self._open: list[tuple[str, int, bool]] = [("", 0, False)]
         at = 0
         for token in TOKEN.finditer(source):
             if token.start() > at:
@@ -78,10 +86,9 @@ class Page:
         if self._pieces:
             text = "".join(self._pieces)
             self._pieces = []
-            _, _, noise, in_main = self._open[-1]
-            if not noise and (text := " ".join((html.unescape(text) if "&" in text else text).split())):
-                inside = [element for _, element, _, _ in self._open[1:]]
-                self.blocks.append((text, inside, in_main))
+            if text := " ".join((html.unescape(text) if "&" in text else text).split()):
+                inside = [element for _, element, _ in self._open[1:]]
+                self.blocks.append((text, inside))
                 content = zlib.crc32(text.encode("utf-8", "replace"))
                 for element in set(inside):
                     self.elements[element][0] += content
@@ -100,27 +107,68 @@ class Page:
             return
         if tag in ENDS_PARAGRAPH and self._open[-1][0] == "p" or self._open[-1][0] in SIBLINGS.get(tag, ()):
             self._open.pop()
-        _, parent, noise, in_main = self._open[-1]
+        _, parent, in_main = self._open[-1]
         names = " ".join(a or b or c for _, a, b, c in NAMES.findall(attributes)).lower() if attributes else ""
         words = set(re.split(r"[\s_-]+", names)) if names else set()
-        noise = noise or tag in NOISE_TAGS and not (tag == "header" and in_main) or not words.isdisjoint(NOISE_NAMES) and tag not in ("html", "body")
-        in_main = in_main or tag in MAIN or "main" in words and "role" in attributes.lower()
-        self.has_main |= in_main and not noise
         element = zlib.crc32(f"{tag} {re.sub('[0-9]+', '', names)}".encode("utf-8", "replace"), parent)
-        if not noise:
-            if parent in self.elements:
-                self.elements[parent][1] = zlib.crc32(tag.encode(), self.elements[parent][1])
-            self.elements.setdefault(element, [0, 0])
+        if tag in NOISE_TAGS and not (tag == "header" and in_main) or not words.isdisjoint(NOISE_NAMES) and tag not in ("html", "body"):
+            self.named.add(element)
+        if not in_main and (tag in MAIN or "main" in words and "role" in attributes.lower()):
+            self.mains.add(element)
+            in_main = True
+        if parent in self.elements:
+            self.elements[parent][1] = zlib.crc32(tag.encode(), self.elements[parent][1])
+        self.elements.setdefault(element, [0, 0])
         if tag not in NO_END:
-            self._open.append((tag, element, noise, in_main))
-
-    def main_text(self, unimportant: frozenset[int]) -> str:
-        """The blocks that stay, joined by newlines; if none would, the weighing is left out."""
-        wanted = [(text, inside) for text, inside, in_main in self.blocks if in_main or not self.has_main]
+            self._open.append((tag, element, in_main))
+
+    def _articles(self, sizes: Counter[int]) -> set[int]:
+        """The main parts that hold the article.
+
+        Those in a branch whose name speaks against it are teasers or comments, unless the largest of
+        them has at least as much text as all that lies in no such branch.
+        """
+        clear, doubted, rest = set(), set(), 0
+        for text, inside in self.blocks:
+            main = self.mains.intersection(inside)
+            until = next((i for i, element in enumerate(inside) if element in main), len(inside) - 1)
+            if self.named.isdisjoint(inside[: until + 1]):
+                clear |= main
+                rest += len(text)
+            else:
+                doubted |= main
+        largest = max(doubted - clear, key=lambda element: sizes[element], default=None)
+        return clear | {largest} if largest is not None and sizes[largest] >= rest else clear
+
+    def main_text(self, unimportant: frozenset[int], important: frozenset[int] = frozenset()) -> str:
+        """The blocks that stay, joined by newlines; if none would, unimportant elements stay too."""
+        sizes: Counter[int] = Counter()
+        for text, inside in self.blocks:
+            for element in set(inside):
+                sizes[element] += len(text)
+        total = sum(len(text) for text, _ in self.blocks)
+        articles = self._articles(sizes)
+        around = {element for _, inside in self.blocks if not articles.isdisjoint(inside) for element in _up_to(inside, articles)}
+        spared = important | around
+        most = spared | {element for element, size in sizes.items() if size > MOST * total}
+        nearly_all = spared | {element for element, size in sizes.items() if size > NEARLY_ALL * total}
+
+        def stays(text: str, inside: list[int]) -> bool:
+            outside = bool(articles) and articles.isdisjoint(inside)
+            if not self.named.intersection(inside) <= (nearly_all if outside else most):
+                return False
+            return not outside or next((e for e in inside if e not in around), None) in most or len(text) > MOST * total
+
+        wanted = [(text, inside) for text, inside in self.blocks if stays(text, inside)]
         kept = [text for text, inside in wanted if unimportant.isdisjoint(inside)]
         return "\n".join(kept or [text for text, _ in wanted])
 
 
+def _up_to(inside: list[int], ends: set[int]) -> list[int]:
+    """The elements down to the first of ``ends``."""
+    return inside[: next(i for i, element in enumerate(inside) if element in ends) + 1]
+
+
 def _weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [
@@ -140,19 +188,23 @@ def _entropy(elements: DataFrame, what: str) -> DataFrame:
     )
 
 
-def unimportant_elements(pages: DataFrame) -> DataFrame:
-    """Per ``host``, the ``elements`` of its style tree that hold nearly the same on all of its pages.
+def weighed_elements(pages: DataFrame) -> DataFrame:
+    """Per ``host``, the elements of its style tree that are ``unimportant`` and those that are ``important``.
 
+    The first hold nearly the same on all pages of the host, the second differ in text and in tags.
     Elements on fewer than ``LEAST_PAGES`` pages are not judged.
     """
     elements = pages.select("host", "html").mapInPandas(_weigh, "host string, element long, content long, tags long")
     folder = work_folder(pages.sparkSession, "style-trees")
     elements.write.parquet(f"{folder}/elements")
     elements = pages.sparkSession.read.parquet(f"{folder}/elements")
-    importance = _entropy(elements, "content").join(_entropy(elements, "tags"), ["host", "element"])
-    low = importance.where((F.col("content_entropy") + F.col("tags_entropy")) / 2 < LEAST_IMPORTANCE)
-    low.groupBy("host").agg(F.collect_set("element").alias("elements")).write.parquet(f"{folder}/unimportant")
-    return pages.sparkSession.read.parquet(f"{folder}/unimportant")  # its size is known now, so Spark can choose the join
+    both = _entropy(elements, "content").join(_entropy(elements, "tags"), ["host", "element"])
+    importance = both.select("host", "element", ((F.col("content_entropy") + F.col("tags_entropy")) / 2).alias("importance"))
+    low, high = F.col("importance") < LEAST_IMPORTANCE, F.col("importance") >= DOUBTED_IMPORTANCE
+    importance.where(low | high).groupBy("host").agg(
+        F.collect_set(F.when(low, F.col("element"))).alias("unimportant"), F.collect_set(F.when(high, F.col("element"))).alias("important")
+    ).write.parquet(f"{folder}/weighed")
+    return pages.sparkSession.read.parquet(f"{folder}/weighed")  # its size is known now, so Spark can choose the join
 
 
 def host_of(url: Column) -> Column:
@@ -171,14 +223,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [
-                Page(source).main_text(frozenset(() if elements is None else map(int, elements)))
-                for source, elements in zip(batch["html"], batch["elements"])
+                Page(source).main_text(*(frozenset(() if elements is None else map(int, elements)) for elements in weighed))
+                for source, *weighed in zip(batch["html"], batch["unimportant"], batch["important"])
             ]
             yield batch[["page_id", "url"]].assign(text=texts)
 
-    joined = rows.join(unimportant_elements(rows), "host", "left")
+    joined = rows.join(weighed_elements(rows), "host", "left")
     # As text, since pandas would round long ids in a column with nulls.
-    texts = joined.select(F.col("page_id").cast("string"), "url", "html", "elements").mapInPandas(extract, "page_id string, url string, text string")
+    texts = joined.select(F.col("page_id").cast("string"), "url", "html", "unimportant", "important").mapInPandas(
+        extract, "page_id string, url string, text string"
+    )
     return texts.withColumn("page_id", F.col("page_id").cast("long"))
 
 

@@ -19,6 +19,36 @@ def test_page_rules():
     assert text("</div></p>1 < 2 <p>3 > 2") == "1 < 2\n3 > 2"
 
 
+def test_names_do_not_remove_the_article():
+    def text(source, *weighed):
+        return Page(source).main_text(frozenset(), *weighed)
+
+    menu, story = "<nav><p>menu</nav>", "<p>A story that is longer than all the rest."
+    plain = "A story that is longer than all the rest."
+    assert text(f"<form id=aspnetForm>{menu}<article>{story}</article><footer>f</footer></form>") == plain
+    assert text(f"<form>{menu}<article><p>short</article><footer>longer than the article</footer></form>") == "short"
+    assert text(f"{menu}<div class='content-sidebar-wrap'>{story}</div><div class=sidebar>s</div>") == plain
+    assert text(f"{menu}<article class='post tag-search'>{story}</article><div>late</div>") == plain
+    assert text(f"<article>teaser</article><div class=story>{story}</div>{menu}") == f"teaser\n{plain}"
+    assert text(f"<div>{story}</div><aside><article>teaser</article></aside>") == plain
+    notes = f"<article>{story}</article><div class=related><p>Own notes</div>"
+    assert text(notes) == plain
+    assert text(notes, frozenset(Page(notes).elements)) == f"{plain}\nOwn notes"
+
+
+def test_importance_outvotes_names(spark):
+    """Branches with the same kind of name: one has other text and tags on each page, one only other text."""
+    rows = [
+        (i, f"http://a.example/{i}", f"<article><p>{'Long story ' * 9}{i}</article><div class=related>{f'<p>Note {i}' * i}</div><div class=promo><p>Buy {i}</div>")
+        for i in range(1, 13)
+    ]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 12
+    for r in got:
+        i = r["page_id"]
+        assert r["text"].split("\n") == [f"{'Long story ' * 9}{i}", *[f"Note {i}"] * i]
+
+
 def test_same_branches_of_a_site_go(spark):
     rows = [(i, f"http://a.example/{i}", f"<div class=top><p>Welcome to us!</div><div class=x><p>Own words {i * i}</div>") for i in range(40)]
     rows += [(100, "http://b.example/", rows[0][2]), (None, None, None), (102, "no address", ""), (3, *rows[3][1:])]
