@@ -21,9 +21,9 @@ from accrue.llm.word_bpe import round_trip
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without any letters; a missing language is filled in."""
-    found = identify(docs.withColumn("__known", F.col("lang"))).where("lang_pred <> 'und'")
-    return found.withColumn("lang", F.coalesce("__known", "lang_pred")).select(docs.columns)
+    """Drop documents without any letters; a missing language is filled in if there are labels to learn from."""
+    found = identify(docs.withColumn("__known", F.col("lang"))).where((F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("__known", F.nullif("lang_pred", F.lit("und")))).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

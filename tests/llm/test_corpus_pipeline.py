@@ -2,7 +2,10 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from pyspark.sql import functions as F
+
+from accrue.llm.language_id import held_out
+from corpus_pipeline import STAGES, keep_known_languages, run
 
 
 def test_decisions_and_odd_rows(spark, scratch_dir, documents_schema):
@@ -27,3 +30,13 @@ def test_decisions_and_odd_rows(spark, scratch_dir, documents_schema):
         empty = stage(spark, docs.where("false"), scratch_dir)
         assert empty.count() == 0, name
         assert name == STAGES[-1][0] or empty.columns == docs.columns, name
+
+
+def test_readable_documents_stay_without_labels(spark, scratch_dir, documents_schema):
+    rows = [(i, "the house with windows", None, None, 22) for i in range(20)] + [(100, "12 !?", None, None, 5), (101, None, None, None, 0)]
+    docs = spark.createDataFrame(rows, documents_schema)
+    got = keep_known_languages(spark, docs, scratch_dir).collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in got) == [(i, None) for i in range(20)]
+    labelled = docs.withColumn("lang", F.when(held_out(), "en"))
+    got = {r["doc_id"]: r["lang"] for r in keep_known_languages(spark, labelled, scratch_dir).collect()}
+    assert set(got) == {*range(20)} and set(got.values()) == {"en", None}
