@@ -2,9 +2,10 @@
 
 A seed is a fixed mask over consecutive words; it hashes only the words under its ones. Equal
 seeds of a benchmark item and a document are a hit even if the words under the zeros were replaced.
-The two masks together hit every run of 13 words in which at most two were replaced. Around each hit
-the words of document and item are compared one to one, and the stretch in which at least ``SHARE`` of
-the words agree is a leak if it is long enough.
+The masks together hit every stretch of a leak, wherever its replaced words are: at least ``SHARE`` of the
+words agree, and 13 of them or that share of a shorter item. Items below ``LEAST_WORDS`` words are one seed as
+a whole, so they have to be there word for word. Around each hit the words of document and item are compared
+one to one, and the stretch in which at least ``SHARE`` of the words agree is a leak if it is long enough.
 
 Only documents that may have a hit travel: each task tests its seeds against a Bloom filter of the
 benchmark's, which has a fixed size for benchmarks of any length. Words compare without case and
@@ -14,7 +15,7 @@ ASCII punctuation.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,19 +26,20 @@ from accrue.llm.shared import read_table, work_folder
 from accrue.llm.word_cache import slices
 from accrue.llm.word_hashes import BASE, LOWER, mix, word_hashes
 
-MASKS = ("11101011", "11001111")
+MASKS = ("1111011", "11001111", "111111", "110101011", "110110011")
+LEAST_WORDS = 8
 FILTER_BITS = 1 << 26
 SHARE = 0.8
 PLAIN = bytes(32 if chr(b) in string.punctuation else LOWER[b] for b in range(256))
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def seeds(words: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.ndarray, np.ndarray]:
     """Hash and position of every seed of a text's word hashes, for all masks."""
     found, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         count = len(words) - len(mask) + 1
         if count > 0:
-            total = np.full(count, number + 1, np.uint64)
+            total = np.full(count, int(mask, 2), np.uint64)
             for at, used in enumerate(mask):
                 if used == "1":
                     total = total * np.uint64(BASE) + words[at : at + count]
@@ -58,9 +60,9 @@ def _plain_words(texts: list) -> list[np.ndarray]:
 def _item_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for item, words in zip(batch["item"], _plain_words(batch["body"].tolist())):
-            hashes, places = seeds(words)
-            if not len(places):
+            if not len(words):
                 continue
+            hashes, places = seeds(words, MASKS if len(words) >= LEAST_WORDS else ["1" * len(words)])
             yield pd.DataFrame({"seed": hashes.view(np.int64), "item": item, "item_at": places, "item_words": [words.view(np.int64)] * len(places)})
 
 
@@ -113,7 +115,7 @@ def find_leaks(
     A leak has at least ``min_words`` agreeing words, or 80 % of a shorter item. Returns ``id_col``,
     ``item_col``, ``start`` (the word of the document where the stretch begins), ``n_words`` long,
     ``n_equal`` words of it that agree, and ``item_length``; a row per document, item and alignment.
-    Null and empty texts, and items below eight words, which are too common to be a leak, have none.
+    Items below eight words leak only as a whole. Null and empty texts have no leaks.
     Repeated rows and items give each leak once. Documents without an id are looked through as one id, null.
     """
     spark = docs.sparkSession
@@ -123,6 +125,8 @@ def find_leaks(
     items.mapInPandas(_item_seeds, f"seed long, item {item_type}, item_at long, item_words array<long>").write.parquet(f"{folder}/seeds")
     item_seeds = spark.read.parquet(f"{folder}/seeds")
     known = spark.sparkContext.broadcast(_seed_filter(item_seeds))
+    short = item_seeds.select(F.size("item_words").alias("n")).where(F.col("n") < LEAST_WORDS).distinct().collect()
+    masks = sorted({*MASKS, *("1" * r["n"] for r in short)})
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = known.value
@@ -135,7 +139,7 @@ def find_leaks(
             for part in slices(batch["body"].tolist()):
                 rows = []
                 for doc_id, words in zip(batch["id"].iloc[first : first + len(part)], _plain_words(part)):
-                    hashes, places = seeds(words)
+                    hashes, places = seeds(words, masks)
                     low, high = _filter_places(hashes)
                     hit = has(low)
                     hit[hit] = has(high[hit])

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from accrue.llm.decontaminate import MASKS, decontaminate, find_leaks, leak_report, seeds
+from accrue.llm.decontaminate import LEAST_WORDS, MASKS, decontaminate, find_leaks, leak_report, seeds
 
 
 def test_masks_survive_two_replaced_words():
@@ -18,6 +18,36 @@ def test_masks_survive_two_replaced_words():
     assert all(m[0] == m[-1] == "1" for m in MASKS)
 
 
+def test_masks_hit_every_leak():
+    """The fewest replaced words that keep all masks from a stretch are more than a leak of that length may have."""
+    span = max(map(len, MASKS))
+    hit = np.zeros(1 << span, bool)  # the last words of a stretch as bits, one if they agree
+    for mask in MASKS:
+        hit |= np.arange(1 << span) & int(mask, 2) == int(mask, 2)
+    fewest = np.full(1 << span, 1000)
+    fewest[0] = 0
+    needed = [0]
+    for _ in range(200):
+        last = np.minimum(fewest[: 1 << span - 1], fewest[1 << span - 1 :])
+        fewest = np.stack([last + 1, last], axis=1).ravel()
+        fewest[hit] = 1000
+        needed.append(fewest.min())
+    for item in range(LEAST_WORDS, 200):
+        for length in range(1, item + 1):
+            for replaced in range(length // 5 + 1):
+                if length - replaced >= min(13, 0.8 * item):
+                    assert replaced < needed[length], (item, length, replaced)
+
+
+def test_short_items(spark):
+    words = "a b c d e f g h i j".split()
+    items = [(n, " ".join(words[:n])) for n in (1, 3, 7, 10)] + [(0, "")]
+    docs = [(1, "x a b C, d e f g"), (2, "x b c d"), (3, "a b c x e f x h i j"), (4, "a b x d")]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["start"]) for r in got.collect()) == [
+        (1, 1, 1), (1, 3, 1), (1, 7, 1), (3, 1, 0), (3, 3, 0), (3, 10, 0), (4, 1, 0)]
+
+
 def test_planted_leaks(spark):
     rng = random.Random(4)
 
