@@ -116,14 +116,15 @@ def find_leaks(
     ``item_col``, ``start`` (the word of the document where the stretch begins), ``n_words`` long,
     ``n_equal`` words of it that agree, and ``item_length``; a row per document, item and alignment.
     Items below eight words leak only as a whole. Null and empty texts have no leaks.
-    Repeated rows and items give each leak once. Documents without an id are looked through as one id, null.
+    Repeated rows and items give each leak once. Documents without an id are looked through as one id, null;
+    items without an id are found too, with a null ``item_col``.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).alias("item"), F.coalesce(item_text_col, F.lit("")).alias("body"))
+    # Ids as text, since pandas would round long ids in a column with nulls.
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.coalesce(item_text_col, F.lit("")).alias("body"))
     folder = work_folder(spark, "leaks")
-    item_type = items.schema["item"].dataType.simpleString()
-    items.mapInPandas(_item_seeds, f"seed long, item {item_type}, item_at long, item_words array<long>").write.parquet(f"{folder}/seeds")
-    item_seeds = spark.read.parquet(f"{folder}/seeds")
+    items.mapInPandas(_item_seeds, "seed long, item string, item_at long, item_words array<long>").write.parquet(f"{folder}/seeds")
+    item_seeds = spark.read.parquet(f"{folder}/seeds").withColumn("item_key", F.xxhash64("item_words"))
     known = spark.sparkContext.broadcast(_seed_filter(item_seeds))
     short = item_seeds.select(F.size("item_words").alias("n")).where(F.col("n") < LEAST_WORDS).distinct().collect()
     masks = sorted({*MASKS, *("1" * r["n"] for r in short)})
@@ -148,7 +149,7 @@ def find_leaks(
                 first += len(part)
                 yield pd.DataFrame(rows, columns=["id", "doc_words", "seeds", "places"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
+    id_type, item_type = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
     bodies = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(text_col, F.lit("")).alias("body"))
     bodies.mapInPandas(suspects, "id string, doc_words array<long>, seeds array<long>, places array<long>").write.parquet(f"{folder}/suspects")
     suspected = spark.read.parquet(f"{folder}/suspects").withColumn("text_key", F.xxhash64("doc_words"))
@@ -156,19 +157,19 @@ def find_leaks(
         "id", "text_key", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("at")
     )
     aligned = (
-        hits.join(item_seeds.select("seed", "item", "item_at"), "seed")
-        .select("id", "text_key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+        hits.join(item_seeds.select("seed", "item_key", "item_at").distinct(), "seed")
+        .select("id", "text_key", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
         .distinct()
     )
-    item_words = item_seeds.where("item_at = 0").select("item", "item_words").distinct()
+    item_words = item_seeds.where("item_at = 0").select("item_key", "item", "item_words").distinct()
     texts = suspected.select(F.col("id").alias("own"), "text_key", "doc_words").distinct()
-    pairs = aligned.join(item_words, "item").join(texts, ["text_key"]).where(F.col("id").eqNullSafe(F.col("own")))
+    pairs = aligned.join(item_words, "item_key").join(texts, ["text_key"]).where(F.col("id").eqNullSafe(F.col("own")))
     found = pairs.select("id", "item", "shift", "doc_words", "item_words").mapInPandas(
         lambda batches: _verify(batches, min_words),
-        f"id string, item {item_type}, start long, n_words long, n_equal long, item_length long",
+        "id string, item string, start long, n_words long, n_equal long, item_length long",
     )
     return found.distinct().select(
-        F.col("id").cast(id_type).alias(id_col), F.col("item").alias(item_col), "start", "n_words", "n_equal", "item_length"
+        F.col("id").cast(id_type).alias(id_col), F.col("item").cast(item_type).alias(item_col), "start", "n_words", "n_equal", "item_length"
     )
 
 

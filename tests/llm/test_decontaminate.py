@@ -48,6 +48,15 @@ def test_short_items(spark):
         (1, 1, 1), (1, 3, 1), (1, 7, 1), (3, 1, 0), (3, 3, 0), (3, 10, 0), (4, 1, 0)]
 
 
+def test_items_without_id(spark):
+    texts = [" ".join(f"{letter}{i}" for i in range(20)) for letter in "abcd"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    long_id = 2**60 + 1
+    benchmark = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (long_id, texts[2]), (5, texts[2])], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark).collect()} == {(0, None), (1, None), (2, long_id), (2, 5)}
+    assert [r["doc_id"] for r in decontaminate(docs, benchmark).collect()] == [3]
+
+
 def test_planted_leaks(spark):
     rng = random.Random(4)
 
