@@ -127,7 +127,7 @@ def find_links(ids: np.ndarray, sets: list[np.ndarray], similarity: tuple[int, i
 
 
 def _sketched(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: size and digest of its shingle set, and a hash for each band of registers."""
+    """Per document: a row number, size and digest of its shingle set, and a hash for each band of registers."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         salt = mix(np.arange(BANDS, dtype=np.uint64))
@@ -140,13 +140,17 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
                 bands = mix((mix(grid + np.uint64(1)) * factor).sum(axis=2, dtype=np.uint64) + salt).view(np.int64)
                 yield pd.DataFrame({
                     "id": batch["id"].to_numpy()[first : first + len(part)],
+                    "text_key": batch["text_key"].to_numpy()[first : first + len(part)],
                     "n_shingles": [len(s) for s in sets],
                     "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                     "bands": list(bands),
                 })
                 first += len(part)
 
-    return docs.mapInPandas(run, "id long, n_shingles long, set_key binary, bands array<long>")
+    sketched = docs.withColumn("text_key", F.xxhash64("body")).mapInPandas(
+        run, "id long, text_key long, n_shingles long, set_key binary, bands array<long>"
+    )
+    return sketched.withColumn("row", F.monotonically_increasing_id())
 
 
 def _links_in_blocks(groups: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
@@ -193,29 +197,29 @@ def near_duplicates(
     shingles, A-Z in lower case, is at least the fraction ``similarity``. Returns a row per row of
     ``docs`` with ``id_col``, ``n_shingles``, ``component_id`` (the smallest id of the group) and
     ``kept``, true for the document of that id. Texts without words are linked with nothing and
-    kept. A row without an id stays only if no document with an id is in its group; its
-    ``component_id`` is then null. Rows that repeat an id have the same fate.
+    kept. In a group without any id, ``component_id`` is null and one row is kept.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(text_col, F.lit("")).alias("body"))
+    columns = [F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(text_col, F.lit("")).alias("body")]
     folder = work_folder(spark, "sketches")
-    _sketched(rows, words).write.parquet(folder)
+    _sketched(docs.select(columns), words).write.parquet(folder)
     sketched = spark.read.parquet(folder)
     filled = sketched.where("n_shingles > 0")
-    firsts = filled.groupBy("set_key").agg(F.min("id").alias("id"))
-    members = (
-        filled.join(firsts, ["set_key", "id"], "left_semi")
-        .dropDuplicates(["set_key"])
-        .select("id", "n_shingles", F.posexplode("bands").alias("band", "value"))
-    )
-    buckets = members.groupBy("band", "value").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    candidates = members.join(buckets, ["band", "value"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    grouped = components(candidates).select(F.col("node").alias("id"), F.col("component").alias("group"))
-    links = checkpointed(_links_in_blocks(rows.join(grouped, "id"), words, similarity))
-    linked = components(links)
+    # A node of the graph is a shingle set, by the number of the first row that has it.
+    firsts = filled.groupBy("set_key").agg(F.min("row").alias("node"), F.min("id").alias("least_id"))
+    nodes = filled.withColumnRenamed("row", "node").join(firsts, "node", "left_semi")
+    members = nodes.select("node", F.posexplode("bands").alias("band", "value"))
+    buckets = members.groupBy("band", "value").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    candidates = members.join(buckets, ["band", "value"]).select(F.col("node").alias("a"), F.col("first").alias("b"))
+    grouped = components(candidates).select("node", F.col("component").alias("group"))
+    wanted = nodes.join(grouped, "node").select("id", "text_key", "node", "group")
+    texts = docs.where(F.col(id_col).isNotNull()).select(columns).union(docs.where(F.col(id_col).isNull()).select(columns).distinct())
+    groups = texts.withColumn("text_key", F.xxhash64("body")).join(wanted, ["id", "text_key"]).select("group", F.col("node").alias("id"), "body")
+    linked = components(checkpointed(_links_in_blocks(groups, words, similarity)))
+    least = firsts.join(linked, "node").groupBy("component").agg(F.min("least_id").alias("component_id"))
     classes = (
-        firsts.join(linked, firsts["id"] == linked["node"], "left")
-        .select("set_key", F.coalesce("component", "id").alias("component"))
+        firsts.join(linked.join(least, "component"), "node", "left")
+        .select("set_key", F.coalesce("component_id", "least_id").alias("component"), F.coalesce("component", "node").alias("first_row"))
     )
     component = F.coalesce("component", "id")
     return (
@@ -224,7 +228,7 @@ def near_duplicates(
             F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col),
             "n_shingles",
             F.when(component != NO_ID, component).alias("component_id"),
-            (F.col("id") == component).alias("kept"),
+            F.when(component != NO_ID, F.col("id") == component).otherwise(F.col("row") == F.coalesce("first_row", "row")).alias("kept"),
         )
     )
 

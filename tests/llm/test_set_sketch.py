@@ -68,6 +68,15 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert [(r["component_id"], r["kept"]) for r in got if r["n_shingles"] == 1] == [(None, True)]
 
 
+def test_rows_without_id_do_not_join_unlike_documents(spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(50)) for letter in "abc")
+    rows = [(5, a), (9, b), (None, f"{a} end"), (None, f"{b} end"), (None, c), (None, c), (None, f"{c} end")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), str(r["component_id"]), r["kept"]) for r in got) == [
+        ("5", "5", True), ("9", "9", True), ("None", "5", False), ("None", "9", False),
+        ("None", "None", False), ("None", "None", False), ("None", "None", True)]
+
+
 def test_estimates_and_merging():
     rng = np.random.default_rng(1)
     values = np.unique(rng.integers(0, 2**63, 30000).astype(np.uint64))
