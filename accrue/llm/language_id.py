@@ -5,8 +5,8 @@ frequencies. A linear support vector machine for each pair of families votes on
 for each pair of languages in it votes on the language, so that closely related languages are only
 compared with each other, on the features that tell them apart.
 
-The machines learn from at most about ``per_language`` documents of each language, drawn by a hash of
-their id; every document is then predicted from its whole text.
+The machines learn from at most about ``per_language`` documents of each language (fewer if there are many
+languages, so that ``MOST_ROWS`` in all fit on one machine), drawn by a hash of their id; every document is then predicted from its whole text.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrue.llm.columns import map_column
-from accrue.llm.shared import read_table
+from accrue.llm.shared import read_table, work_folder
 from accrue.llm.word_cache import slices
 from accrue.llm.word_hashes import BASE
 
-# Language families by ISO 639-1 code; a language that is not listed is a family of its own.
+# Language families by ISO 639-1 code; a language that is not listed is a family of its own, or shares one
+# with those most like it if more than ``MOST_ALONE`` are not listed.
 FAMILIES = {
     "germanic": "af da de en fy is lb nl no nb nn sv yi",
     "romance": "ca es fr gl it la oc pt ro",
@@ -36,6 +37,7 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 BUCKETS, SIZES = 4096, (2, 3, 4)
+MOST_ALONE, MOST_ROWS = 20, 16_000
 LETTER = re.compile(r"[^\W\d_]")
 LETTERS_ONLY = bytes(b if b >= 128 or ord("a") <= b <= ord("z") else 32 for b in range(256))
 
@@ -83,14 +85,35 @@ def train_svm(x: np.ndarray, positive: np.ndarray, cost: float = 10.0, rounds: i
     return weights
 
 
+def alike(means: np.ndarray, most: int) -> list[np.ndarray]:
+    """The rows in groups of at most ``most``, halved again and again along the direction in which they differ most."""
+    groups, done = [np.arange(len(means))], []
+    while groups:
+        rows = groups.pop()
+        if len(rows) <= most:
+            done.append(rows)
+            continue
+        centred = means[rows] - means[rows].mean(0)
+        direction = np.linalg.eigh(centred @ centred.T)[1][:, -1]
+        groups += np.array_split(rows[np.argsort(direction, kind="stable")], 2)
+    return done
+
+
 class LanguageModel:
     """Families, their languages, and a machine for each pair that has to be told apart."""
 
     def __init__(self, x: np.ndarray, languages: np.ndarray):
         self.families: dict[str, list[str]] = {}
-        for language in sorted(set(languages)):
-            self.families.setdefault(FAMILY_OF.get(language, language), []).append(language)
-        family = np.array([FAMILY_OF.get(language, language) for language in languages])
+        names = sorted(set(languages))
+        family_of = {language: FAMILY_OF.get(language, language) for language in names}
+        alone = [language for language in names if language not in FAMILY_OF]
+        if len(alone) > MOST_ALONE:
+            means = np.array([x[languages == language].mean(0) for language in alone])
+            for rows in alike(means, int(len(alone) ** 0.5)):
+                family_of |= {alone[i]: f"like {alone[rows[0]]}" for i in rows}
+        for language in names:
+            self.families.setdefault(family_of[language], []).append(language)
+        family = np.array([family_of[language] for language in languages])
         groups = [(family, sorted(self.families))] + [(languages, own) for own in self.families.values()]
         self.pairs: list[tuple[str, str]] = []
         columns = []
@@ -103,6 +126,9 @@ class LanguageModel:
 
     def _margins(self, texts: list[str]) -> np.ndarray:
         """What each machine says of each text, summed over the n-grams of the whole text."""
+        if len(self.pairs) > BUCKETS // 100:  # then counting the n-grams first is faster
+            parts = [features(texts[i : i + 1000]) @ self.weights[:BUCKETS] for i in range(0, len(texts), 1000)]
+            return np.concatenate(parts) + self.weights[BUCKETS]
         places, starts = ngram_places(texts)
         sums = np.zeros((len(texts), len(self.pairs)))
         for column in range(len(self.pairs)):
@@ -135,13 +161,13 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 600, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Train on rows with text and language, at most about ``per_language`` of each, at most 200 languages."""
+    """Train on rows with text and language, at most about ``per_language`` of each."""
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(200).collect()}
-    share = F.lit(0.0)
-    for language, count in counts.items():
-        share = F.when(F.col(lang_col) == language, F.lit(per_language / count)).otherwise(share)
-    drawn = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000
+    folder = work_folder(labelled.sparkSession, "languages")
+    rows.groupBy(F.col(lang_col).alias("__lang")).agg(F.count(F.lit(1)).alias("__count")).write.parquet(folder)
+    counts = labelled.sparkSession.read.parquet(folder)  # its size is known now, so Spark can choose the join
+    wanted = min(per_language, MOST_ROWS // max(1, counts.count()) + 1)
+    drawn = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.lit(wanted) / F.col("__count") * 1_000_000
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -149,7 +175,7 @@ def learn_languages(labelled: DataFrame, per_language: int = 600, id_col: str =
                 yield pd.DataFrame({"lang": batch["lang"].iloc[: len(part)].tolist(), "x": [row.tobytes() for row in features(part)]})
                 batch = batch.iloc[len(part) :]
 
-    sample = rows.where(drawn).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("body")).mapInPandas(run, "lang string, x binary")
+    sample = rows.join(counts, F.col(lang_col) == F.col("__lang")).where(drawn).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("body")).mapInPandas(run, "lang string, x binary")
     taken = sample.collect()
     x = np.array([np.frombuffer(r["x"], np.float32) for r in taken], np.float32).reshape(len(taken), BUCKETS)
     return LanguageModel(x, np.array([r["lang"] for r in taken], dtype=str))

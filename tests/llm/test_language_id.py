@@ -1,5 +1,6 @@
 """Language identification by held-out accuracy, and defined results for odd rows. The short texts are made up."""
 
+import random
 import zlib
 
 from accrue.llm.language_id import identify, language_report
@@ -28,3 +29,14 @@ def test_odd_rows(spark):
     assert [r["lang_pred"] for r in got if r["doc_id"] is None] == ["en"]
     assert identify(df.where("false")).count() == 0
     assert {r["lang_pred"] for r in identify(df.where("lang = 'de'")).collect()} == {"de", "und"} - {"und"}
+
+
+def test_every_language_is_learned(spark):
+    """Made-up languages, each with words of its own."""
+    rng = random.Random(5)
+    words = {f"x{k}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(8)] for k in range(230)}
+    rows = [(i * 1000 + k, " ".join(rng.choices(own, k=20)), lang) for k, (lang, own) in enumerate(words.items()) for i in range(12)]
+    got = identify(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    right = [r["lang"] for r in got if r["lang_pred"] == r["lang"]]
+    assert len(got) == len(rows) and len(set(right)) == 230
+    assert len(right) > 0.97 * len(rows), len(right) / len(rows)
