@@ -140,8 +140,12 @@ class Page:
         largest = max(doubted - clear, key=lambda element: sizes[element], default=None)
         return clear | {largest} if largest is not None and sizes[largest] >= rest else clear
 
-    def main_text(self, unimportant: frozenset[int], important: frozenset[int] = frozenset()) -> str:
-        """The blocks that stay, joined by newlines; if none would, unimportant elements stay too."""
+    def main_text(self, unimportant: frozenset[int], important: frozenset[int] = frozenset(), repeated: frozenset[int] = frozenset()) -> str:
+        """The blocks that stay, joined by newlines; if none would, unimportant elements stay too.
+
+        ``repeated`` elements are unimportant as far as a few pages can tell: they go unless they hold
+        the article or most of the text, since a small site may hold the same article twice.
+        """
         sizes: Counter[int] = Counter()
         for text, inside in self.blocks:
             for element in set(inside):
@@ -159,6 +163,7 @@ class Page:
                 return False
             return not outside or next((e for e in inside if e not in around), None) in most or len(text) > MOST * total
 
+        unimportant = unimportant | (repeated - most)
         wanted = [(text, inside) for text, inside in self.blocks if stays(text, inside)]
         kept = [text for text, inside in wanted if unimportant.isdisjoint(inside)]
         return "\n".join(kept or [text for text, _ in wanted])
@@ -183,8 +188,8 @@ def _entropy(elements: DataFrame, what: str) -> DataFrame:
     """Entropy of a column over the pages of each host's elements: 0 if always equal, 1 if never."""
     counts = elements.groupBy("host", "element", what).agg(F.count(F.lit(1)).alias("n"))
     sums = counts.groupBy("host", "element").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
-    return sums.where(F.col("pages") >= LEAST_PAGES).select(
-        "host", "element", (1 - F.col("s") / (F.col("pages") * F.log("pages"))).alias(f"{what}_entropy")
+    return sums.where("pages > 1").select(
+        "host", "element", "pages", (1 - F.col("s") / (F.col("pages") * F.log("pages"))).alias(f"{what}_entropy")
     )
 
 
@@ -192,17 +197,20 @@ def weighed_elements(pages: DataFrame) -> DataFrame:
     """Per ``host``, the elements of its style tree that are ``unimportant`` and those that are ``important``.
 
     The first hold nearly the same on all pages of the host, the second differ in text and in tags.
-    Elements on fewer than ``LEAST_PAGES`` pages are not judged.
+    Elements on fewer than ``LEAST_PAGES`` pages are not judged, but if the host has no more pages than that,
+    those that hold nearly the same on at least two are ``repeated``.
     """
     elements = pages.select("host", "html").mapInPandas(_weigh, "host string, element long, content long, tags long")
     folder = work_folder(pages.sparkSession, "style-trees")
     elements.write.parquet(f"{folder}/elements")
     elements = pages.sparkSession.read.parquet(f"{folder}/elements")
-    both = _entropy(elements, "content").join(_entropy(elements, "tags"), ["host", "element"])
-    importance = both.select("host", "element", ((F.col("content_entropy") + F.col("tags_entropy")) / 2).alias("importance"))
-    low, high = F.col("importance") < LEAST_IMPORTANCE, F.col("importance") >= DOUBTED_IMPORTANCE
-    importance.where(low | high).groupBy("host").agg(
-        F.collect_set(F.when(low, F.col("element"))).alias("unimportant"), F.collect_set(F.when(high, F.col("element"))).alias("important")
+    both = _entropy(elements, "content").join(_entropy(elements, "tags").drop("pages"), ["host", "element"])
+    importance = both.select("host", "element", "pages", ((F.col("content_entropy") + F.col("tags_entropy")) / 2).alias("importance"))
+    small = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < LEAST_PAGES).select("host", F.lit(True).alias("small"))
+    low, often = F.col("importance") < LEAST_IMPORTANCE, F.col("pages") >= LEAST_PAGES
+    kinds = {"unimportant": often & low, "important": often & (F.col("importance") >= DOUBTED_IMPORTANCE), "repeated": F.col("small") & low}
+    importance.where(often | low).join(small, "host", "left").groupBy("host").agg(
+        *[F.collect_set(F.when(kind, F.col("element"))).alias(name) for name, kind in kinds.items()]
     ).write.parquet(f"{folder}/weighed")
     return pages.sparkSession.read.parquet(f"{folder}/weighed")  # its size is known now, so Spark can choose the join
 
@@ -224,13 +232,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = [
                 Page(source).main_text(*(frozenset(() if elements is None else map(int, elements)) for elements in weighed))
-                for source, *weighed in zip(batch["html"], batch["unimportant"], batch["important"])
+                for source, *weighed in zip(batch["html"], batch["unimportant"], batch["important"], batch["repeated"])
             ]
             yield batch[["page_id", "url"]].assign(text=texts)
 
     joined = rows.join(weighed_elements(rows), "host", "left")
     # As text, since pandas would round long ids in a column with nulls.
-    texts = joined.select(F.col("page_id").cast("string"), "url", "html", "unimportant", "important").mapInPandas(
+    texts = joined.select(F.col("page_id").cast("string"), "url", "html", "unimportant", "important", "repeated").mapInPandas(
         extract, "page_id string, url string, text string"
     )
     return texts.withColumn("page_id", F.col("page_id").cast("long"))

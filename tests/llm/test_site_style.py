@@ -49,6 +49,15 @@ def test_importance_outvotes_names(spark):
         assert r["text"].split("\n") == [f"{'Long story ' * 9}{i}", *[f"Note {i}"] * i]
 
 
+def test_small_sites_are_judged(spark):
+    story = "<div class=x><p>Own words of a longer story number"
+    rows = [(i, f"http://a.example/{i}", f"<div class=top><p>Welcome to us!</div>{story} {i}</div>") for i in range(3)]
+    rows += [(i, f"http://b.example/{i}", f"<h1>Copy {i}</h1>{story} 1</div>") for i in range(10, 12)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    plain = "Own words of a longer story number"
+    assert got == {i: f"{plain} {i}" for i in range(3)} | {i: f"Copy {i}\n{plain} 1" for i in (10, 11)}
+
+
 def test_same_branches_of_a_site_go(spark):
     rows = [(i, f"http://a.example/{i}", f"<div class=top><p>Welcome to us!</div><div class=x><p>Own words {i * i}</div>") for i in range(40)]
     rows += [(100, "http://b.example/", rows[0][2]), (None, None, None), (102, "no address", ""), (3, *rows[3][1:])]
