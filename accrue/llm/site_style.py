@@ -8,7 +8,8 @@ that is the same on every page has little of either, and such branches are remov
 Text that differs from page to page can still be a menu or an advert. So a branch has to be more important
 to stay if its tag, role or class name speaks against it, or if it lies outside the article or main part
 that the page marks. Neither removes a branch that holds the article or most of the text of the page;
-both together remove it unless it holds nearly all.
+both together remove it unless it holds nearly all. Comments and adverts can be longer than the article and
+as varied, so they go whatever they hold, unless the page marks an article in them or has no other text.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ MOST, NEARLY_ALL = 0.5, 0.8
 UNREAD = "script|style|title|textarea|noscript|template|iframe|svg|select|button|object"
 ATTRIBUTES = r"""(?>(?:[^>"']+|"[^"]*"|'[^']*')*)"""
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({UNREAD})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>|</?[a-z!?][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<svg\b{ATTRIBUTES}(?<=/)>|<({UNREAD})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>|</?[a-z!?][^>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -54,6 +55,8 @@ NOISE_NAMES = frozenset(
     "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "respond search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Names of parts that readers or advertisers write.
+FOREIGN_NAMES = frozenset("ad ads adsense advert advertisement advertising comment comments disqus respond sponsor sponsored".split())
 
 
 class Page:
@@ -61,13 +64,15 @@ class Page:
 
     ``blocks`` has the text of each and the elements it lies in, outermost first. ``elements`` maps an
     element to hashes of its content and of the tags in it. ``named`` has the elements whose names
-    speak against them, and ``mains`` the outermost articles and main parts.
+    speak against them, ``foreign`` those of comments and adverts, and ``mains`` the outermost articles
+    and main parts.
     """
 
     def __init__(self, source: str):
         self.blocks: list[tuple[str, list[int]]] = []
         self.elements: dict[int, list[int]] = {}
         self.named: set[int] = set()
+        self.foreign: set[int] = set()
         self.mains: set[int] = set()
         self._pieces: list[str] = []
         # For each open block: tag, element, whether it is in a main part.
@@ -113,6 +118,8 @@ class Page:
         element = zlib.crc32(f"{tag} {re.sub('[0-9]+', '', names)}".encode("utf-8", "replace"), parent)
         if tag in NOISE_TAGS and not (tag == "header" and in_main) or not words.isdisjoint(NOISE_NAMES) and tag not in ("html", "body"):
             self.named.add(element)
+            if tag not in MAIN and not words.isdisjoint(FOREIGN_NAMES):
+                self.foreign.add(element)
         if not in_main and (tag in MAIN or "main" in words and "role" in attributes.lower()):
             self.mains.add(element)
             in_main = True
@@ -135,7 +142,7 @@ class Page:
             if self.named.isdisjoint(inside[: until + 1]):
                 clear |= main
                 rest += len(text)
-            else:
+            elif self.foreign.isdisjoint(inside[: until + 1]):
                 doubted |= main
         largest = max(doubted - clear, key=lambda element: sizes[element], default=None)
         return clear | {largest} if largest is not None and sizes[largest] >= rest else clear
@@ -164,7 +171,9 @@ class Page:
             return not outside or next((e for e in inside if e not in around), None) in most or len(text) > MOST * total
 
         unimportant = unimportant | (repeated - most)
+        foreign = self.foreign - around
         wanted = [(text, inside) for text, inside in self.blocks if stays(text, inside)]
+        wanted = [(text, inside) for text, inside in wanted if foreign.isdisjoint(inside)] or wanted
         kept = [text for text, inside in wanted if unimportant.isdisjoint(inside)]
         return "\n".join(kept or [text for text, _ in wanted])
 

@@ -36,6 +36,21 @@ def test_names_do_not_remove_the_article():
     assert text(notes, frozenset(Page(notes).elements)) == f"{plain}\nOwn notes"
 
 
+def test_comments_and_adverts_go_whatever_they_hold(spark):
+    rows = []
+    for i in range(1, 13):
+        comments = "".join(f"<{'p' if (i + k) % 2 else 'div'}>Reader {k} of {i} has much to say about this" for k in range(i + 3))
+        advert = f"<div class='ad wide'>{'<b>Buy</b><p>now' * i} {i}</div>"
+        rows.append((i, f"http://a.example/{i}", f"<div class=x><h1>Story {i}</h1><p>Its {i * i} words</div>{advert}<section id=comments>{comments}</section>"))
+        rows.append((i + 100, f"http://b.example/{i}", f"<div class=x><p>Its {i * i} words</div><div id=comments><article>{comments}</article></div>"))
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\nIts {i * i} words" for i in range(1, 13)} | {i + 100: f"Its {i * i} words" for i in range(1, 13)}
+
+
+def test_empty_drawings_end_where_they_begin():
+    assert Page("Before<svg/>, <svg width='1' /><p>after<svg><path/>no</svg>").main_text(frozenset()) == "Before,\nafter"
+
+
 def test_importance_outvotes_names(spark):
     """Branches with the same kind of name: one has other text and tags on each page, one only other text."""
     rows = [
