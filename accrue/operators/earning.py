@@ -5,8 +5,9 @@ what earlier months already earned, divided by the months left in the year.
 Because each month's rounded amount feeds the next, this is a true recurrence:
 sequential within a policy, independent across policies. It runs as a
 vectorised numpy kernel in ``mapInPandas`` that steps through the months once
-per Arrow batch and computes all policies of the batch at each step, so its
-cost is bounded by the term, never by the number of rows.
+per Arrow batch and computes all policies still running at each step. Time and
+memory follow the months returned, so one policy with a wrong expiry year costs
+its own months only.
 Transactions are first reduced to "premium first known in month i" with a
 partial-then-final aggregation, so a policy with many rows costs no more in
 the kernel than one with a few. Audit and flat-cancel rows are earned at once;
@@ -80,66 +81,55 @@ def _catch_up_kernels():
         up = (2 * r > d) | ((2 * r == d) & (q % 2 == 1))
         return q + up.astype(np.int64)
 
-    def run(pdf):
+    def run(pdf, periods):
+        """Premium and revenue of every month, policy by policy; ``periods`` must not increase."""
         n = len(pdf)
-        periods = pdf["n_periods"].to_numpy(dtype=np.int64)
         last_i = np.where(pdf["n_special"].to_numpy(dtype=np.int64) == 0, periods - 1, -1)
         t_c = pdf["t_c"].to_numpy(dtype=np.int64)
         r_c = pdf["r_c"].to_numpy(dtype=np.int64)
-        months = int(periods.max()) if n else 0
-        known = np.zeros((n, max(months, 1)), dtype=np.int64)
         sizes = [0 if idx is None else len(idx) for idx in pdf["inc_i"]]
-        if any(sizes):
-            idx = np.concatenate([x for x, size in zip(pdf["inc_i"], sizes) if size]).astype(np.int64)
-            amt = np.concatenate([x for x, size in zip(pdf["inc_amt"], sizes) if size]).astype(np.int64)
-            np.add.at(known, (np.repeat(np.arange(n), sizes), idx), amt)
-        known = np.cumsum(known, axis=1)
-        wide = bool(n) and (
-            float(np.abs(known).max()) * float(max(np.abs(r_c).max(), np.abs(t_c).max(), 1)) * 24 >= 2.0**62
+        owner = np.repeat(np.arange(n), sizes)
+        month, amount = (
+            np.concatenate([np.empty(0, np.int64), *[x for x, size in zip(pdf[c], sizes) if size]]).astype(np.int64) for c in ("inc_i", "inc_amt")
         )
+        order = np.argsort(month, kind="stable")
+        owner, month, amount = owner[order], month[order], amount[order]
+        most = np.bincount(owner, np.abs(amount.astype(float)), minlength=n).max(initial=1)
+        wide = float(most) * float(max(np.abs(r_c).max(initial=1), np.abs(t_c).max(initial=1))) * 24 >= 2.0**62
+        known, earned, earned_rev = (np.zeros(n, np.int64) for _ in range(3))
         if wide:
-            known, t_c, r_c = known.astype(object), t_c.astype(object), r_c.astype(object)
+            known, earned, earned_rev, t_c, r_c, amount = (x.astype(object) for x in (known, earned, earned_rev, t_c, r_c, amount))
         safe_t = np.where(t_c == 0, 1, t_c)
-        earned = t_c * 0
-        earned_rev = t_c * 0
-        out_i, out_row, out_prem, out_rev = [], [], [], []
-        for i in range(months):
-            active = i < periods
-            last = i == last_i
-            num = known[:, i] - earned
-            d = max(1, 12 - i)
-            prem = np.where(last, t_c - earned, round_div(num, d))
-            rev = np.where(t_c == 0, 0, round_div(num * r_c, safe_t * d))
-            rev = np.where(last, r_c - earned_rev, rev)
-            prem = np.where(active, prem, 0)
-            rev = np.where(active, rev, 0)
-            earned = earned + prem
-            earned_rev = earned_rev + rev
-            rows = np.flatnonzero(active)
-            out_row.append(rows)
-            out_i.append(np.full(len(rows), i, dtype=np.int32))
-            out_prem.append(prem[rows])
-            out_rev.append(rev[rows])
-        return out_row, out_i, out_prem, out_rev, earned, earned_rev
+        starts = np.cumsum(periods) - periods
+        out = np.zeros((2, periods.sum()), np.int64)
+        months = int(periods.max(initial=0))
+        running = np.searchsorted(-periods, -np.arange(months), "left")  # policies with more than i months come first
+        news = np.searchsorted(month, np.arange(months + 1))
+        for i, k in enumerate(running.tolist()):
+            new = slice(news[i], news[i + 1])
+            np.add.at(known, owner[new], amount[new])
+            last = i == last_i[:k]
+            num, d, total = known[:k] - earned[:k], max(1, 12 - i), t_c[:k]
+            prem = np.where(last, total - earned[:k], round_div(num, d))
+            rev = np.where(total == 0, 0, round_div(num * r_c[:k], safe_t[:k] * d))
+            rev = np.where(last, r_c[:k] - earned_rev[:k], rev)
+            earned[:k] += prem
+            earned_rev[:k] += rev
+            out[:, starts[:k] + i] = prem.astype(np.int64), rev.astype(np.int64)
+        return out, starts, earned, earned_rev
 
     base = ["policy_id", "start", "n_periods", "n_special", "t_c", "r_c"]
 
     def months_and_totals(batches):
         for pdf in batches:
-            rows, idx, prem, rev, earned, earned_rev = run(pdf)
-            totals = pdf[base].reset_index(drop=True)
-            totals["i"] = np.full(len(pdf), TOTALS_ROW, dtype=np.int32)
-            totals["prem"] = np.asarray(earned, dtype=np.int64)
-            totals["rev"] = np.asarray(earned_rev, dtype=np.int64)
-            if not rows:
-                yield totals
-                continue
-            rows = np.concatenate(rows)
-            months = pdf[base].iloc[rows].reset_index(drop=True)
-            months["i"] = np.concatenate(idx)
-            months["prem"] = np.concatenate(prem).astype(np.int64)
-            months["rev"] = np.concatenate(rev).astype(np.int64)
-            yield pd.concat([months, totals], ignore_index=True)
+            pdf = pdf.sort_values("n_periods", ascending=False, kind="stable", ignore_index=True)
+            periods = np.maximum(pdf["n_periods"].to_numpy(dtype=np.int64), 0)
+            (prem, rev), starts, earned, earned_rev = run(pdf, periods)
+            months = pdf[base].iloc[np.repeat(np.arange(len(pdf)), periods)].reset_index(drop=True)
+            months["i"] = (np.arange(len(months)) - np.repeat(starts, periods)).astype(np.int32)
+            months["prem"], months["rev"] = prem, rev
+            totals = pdf[base].assign(i=np.full(len(pdf), TOTALS_ROW, dtype=np.int32), prem=earned.astype(np.int64), rev=earned_rev.astype(np.int64))
+            yield pd.concat([months, totals], ignore_index=True) if len(months) else totals
 
     return months_and_totals
 

@@ -1,7 +1,7 @@
 """Written premium ledger: canonical types, chosen rows, targets and revenue.
 
-A policy has few written rows, so they are numbered in a window over the policy.
-Other per-policy steps are aggregates joined back on it, never windows over a
+A policy has few written rows, so they are numbered in a window over the policy;
+its registers are compared in one too. Other per-policy steps are aggregates joined back on it, never windows over a
 customer or contract, which may hold a large share of all rows.
 """
 
@@ -71,25 +71,13 @@ def classify_types(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """
     step1 = F.when(F.col("raw_type") == "REWRITE", F.lit("REGISTER")).otherwise(F.col("raw_type"))
     rows = rows.withColumn("__t", step1)
-    registers = rows.where(F.col("__t") == "REGISTER")
-    firsts = registers.groupBy("feed", "policy_key").agg(
-        F.min(F.struct("effective_date", "src_seq")).alias("__first")
-    )
-    firsts = firsts.select(
-        F.col("feed").alias("__f"), F.col("policy_key").alias("__k"), "__first"
-    )
-    registers = registers.join(
-        firsts,
-        (registers["feed"] == firsts["__f"]) & registers["policy_key"].eqNullSafe(firsts["__k"]),
-        "left",
-    )
-    is_first = (F.col("__first.effective_date").eqNullSafe(F.col("effective_date"))) & (
-        F.col("__first.src_seq").eqNullSafe(F.col("src_seq"))
-    )
-    registers = registers.withColumn(
-        "__t", F.when(is_first, F.lit("REGISTER")).otherwise(F.lit("ENDORSEMENT"))
-    ).drop("__f", "__k", "__first")
-    rows = rows.where(~F.col("__t").eqNullSafe("REGISTER")).unionByName(registers)
+    is_register = F.coalesce(F.col("__t") == "REGISTER", F.lit(False))
+    # Only registers are compared, and a policy has few; all other rows are spread out, however many it has.
+    spread = F.when(~is_register, F.xxhash64("src_seq"))
+    own = Window.partitionBy("feed", "policy_key", spread)
+    place = F.struct("effective_date", "src_seq")
+    is_first = place.eqNullSafe(F.min(place).over(own))
+    rows = rows.withColumn("__t", F.when(is_register & ~is_first, F.lit("ENDORSEMENT")).otherwise(F.col("__t")))
     mapped = F.when(
         F.col("__t").isNull() | (F.col("__t") == ""), F.lit("EMPTY")
     ).otherwise(F.try_element_at(_code_map(settings), F.col("__t")))

@@ -34,12 +34,14 @@ def contract_headers(primary: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(df: DataFrame, source: str, column: str, bad) -> DataFrame:
+def _value_counts(df: DataFrame, source: str, bad: dict[str, F.Column]) -> DataFrame:
+    """Values that fail the check of their column, all columns counted in one pass over the table."""
+    found = [F.when(check, F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))) for c, check in bad.items()]
     return (
-        df.where(bad)
-        .groupBy(F.col(column).cast("string").alias("value"))
+        df.select(F.explode(F.array_compact(F.array(*found))).alias("found"))
+        .groupBy("found.column", "found.value")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-        .select(F.lit(source).alias("source"), F.lit(column).alias("column"), "value", "n")
+        .select(F.lit(source).alias("source"), "column", "value", "n")
     )
 
 
@@ -59,18 +61,13 @@ def unmapped_values(
     known_stages = list(settings.dropped_lead_stages) + [
         s for stages in settings.lead_steps.values() for s in stages
     ]
+    feed_checks = {"txn_type": bad_type, "premium": F.col("premium").isNull()}
+    bad_plan = F.col("payment_plan").isNull() | ~F.col("payment_plan").isin(*settings.plan_multipliers)
     parts = [
-        _value_counts(primary, "primary_txns", "txn_type", bad_type),
-        _value_counts(other, "other_txns", "txn_type", bad_type),
-        _value_counts(
-            policies,
-            "policies",
-            "payment_plan",
-            F.col("payment_plan").isNull() | ~F.col("payment_plan").isin(*settings.plan_multipliers),
-        ),
-        _value_counts(leads, "leads", "stage", ~F.col("stage").isin(*known_stages)),
-        _value_counts(primary, "primary_txns", "premium", F.col("premium").isNull()),
-        _value_counts(other, "other_txns", "premium", F.col("premium").isNull()),
+        _value_counts(primary, "primary_txns", feed_checks),
+        _value_counts(other, "other_txns", feed_checks),
+        _value_counts(policies, "policies", {"payment_plan": bad_plan}),
+        _value_counts(leads, "leads", {"stage": ~F.col("stage").isin(*known_stages)}),
     ]
     out = parts[0]
     for p in parts[1:]:

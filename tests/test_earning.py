@@ -1,7 +1,11 @@
 """Written revenue allocation, restated commission and catch-up earning."""
 
+import tracemalloc
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
+
 from accrue.operators import earning, ledger, policies
 from tests.frames import d, frame, money
 
@@ -117,3 +121,21 @@ def test_rider_split_and_rider_targets(spark):
     t = {r["policy_id"]: r for r in targets.collect()}
     assert set(t) == {"P7ah"}
     assert (t["P7ah"]["total_premium"], t["P7ah"]["revenue_target"]) == (Decimal("612.00"), Decimal("110.16"))
+
+
+def test_memory_follows_the_months_returned():
+    """One policy among thousands expires in 2999."""
+    n = 5000
+    batch = pd.DataFrame({
+        "policy_id": [f"p{i}" for i in range(n)], "start": [d("2020-01-01")] * n, "n_periods": [12] * (n - 1) + [11_760], "n_special": [0] * n,
+        "t_c": [120_000] * n, "r_c": [12_000] * n, "inc_i": [np.array([0])] * n, "inc_amt": [np.array([120_000])] * n,
+    })
+    kernel = earning._catch_up_kernels()
+    tracemalloc.start()
+    out = pd.concat(kernel([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    months = out[out["i"] >= 0]
+    assert len(months) == 12 * (n - 1) + 11_760
+    assert (months.groupby("policy_id")["prem"].sum() == 120_000).all() and (months.groupby("policy_id")["rev"].sum() == 12_000).all()
+    assert peak < 60 << 20  # a table of all policies by the longest term would take 470 MB

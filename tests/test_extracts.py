@@ -23,7 +23,7 @@ def test_csv_extract_round_trip_keeps_types_and_nulls(spark):
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     path = os.path.join(tempfile.mkdtemp(prefix="extract-"), "leads")
-    publish_table(df, path, fmt="csv")
+    path = publish_table(df, path, fmt="csv")
     back = read_csv_extract(spark, path, SCHEMA)
     assert back.schema == df.schema
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
