@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from accrue.config import DEFAULT, Settings
-from accrue.operators import audits, books, cohorts, customers, earning, ledger, policies, portfolio, quality, riders, sales
+from accrue.operators import audits, books, cohorts, cover, customers, earning, ledger, policies, portfolio, quality, riders, sales, statements
 from accrue.operators import amortization as am
 from accrue.session import stage
 from accrue.sources.landed import Sources
@@ -398,3 +398,21 @@ def closing_balances(spark: SparkSession, source_dir: str, settings: Settings =
 def lead_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pre-counted leads by effective month."""
     return sales.lead_totals(Sources(spark, source_dir).table("lead_counts"), by_class=False)
+
+
+def loss_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose next policy starts after a gap in cover."""
+    s = Sources(spark, source_dir)
+    return cover.loss_of_cover(policies.with_terms(s.policies, s.primary_txns, s.other_txns))
+
+
+def in_force_book(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policies, customers and premium in force at each month end, by carrier and product."""
+    parts = ModelParts(spark, source_dir)
+    return cover.in_force_book(parts.dimension_wide, parts.txns)
+
+
+def producer_commission(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commission statements: earned revenue and open audits per producer and month."""
+    parts = ModelParts(spark, source_dir)
+    return statements.producer_commission(parts.earned, parts.dimension_wide, parts.populations, parts.src.policies)
