@@ -6,13 +6,16 @@ for each pair of languages in it votes on the language, so that closely related
 compared with each other, on the features that tell them apart.
 
 The machines learn from at most about ``per_language`` documents of each language (fewer if there are many
-languages, so that ``MOST_ROWS`` in all fit on one machine), drawn by a hash of their id; every document is then predicted from its whole text.
+languages, so that there are ``MOST_ROWS`` in all), drawn by a hash of id and text. Only the n-gram counts of
+this sample reach the driver, compressed to a few KB each, and are unpacked for one machine at a time. Every
+document is then predicted from its whole text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -25,8 +28,7 @@ from accrue.llm.shared import read_table, work_folder
 from accrue.llm.word_cache import slices
 from accrue.llm.word_hashes import BASE
 
-# Language families by ISO 639-1 code; a language that is not listed is a family of its own, or shares one
-# with those most like it if more than ``MOST_ALONE`` are not listed.
+# Language families by ISO 639-1 code; languages that are not listed form families with those most like them.
 FAMILIES = {
     "germanic": "af da de en fy is lb nl no nb nn sv yi",
     "romance": "ca es fr gl it la oc pt ro",
@@ -37,7 +39,7 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 BUCKETS, SIZES = 4096, (2, 3, 4)
-MOST_ALONE, MOST_ROWS = 20, 16_000
+MOST_ROWS = 16_000
 LETTER = re.compile(r"[^\W\d_]")
 LETTERS_ONLY = bytes(b if b >= 128 or ord("a") <= b <= ord("z") else 32 for b in range(256))
 
@@ -55,25 +57,34 @@ def ngram_places(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return places, np.cumsum([0, *map(len, encoded[:-1])])
 
 
-def features(texts: list[str]) -> np.ndarray:
-    """Relative n-gram frequencies of each text, scaled so that typical vectors have length one."""
-    rows = np.empty((len(texts), BUCKETS), np.float32)
-    for i, text in enumerate(texts):
-        places, _ = ngram_places([text])
-        rows[i] = np.bincount(places.ravel(), minlength=BUCKETS) * (20 / places.size)
+def counted(texts: list[str]) -> Iterator[np.ndarray]:
+    """How often each text has an n-gram of each bucket."""
+    for text in texts:
+        yield np.bincount(ngram_places([text])[0].ravel(), minlength=BUCKETS)
+
+
+def features(counts: Iterable[np.ndarray], size: int) -> np.ndarray:
+    """Relative frequencies, scaled so that typical vectors have length one, and a last column of ones."""
+    rows = np.ones((size, BUCKETS + 1), np.float32)
+    for row, count in zip(rows, counts):
+        row[:BUCKETS] = count * (20 / count.sum())
     return rows
 
 
+def unpacked(rows: list[bytes]) -> np.ndarray:
+    """Features of sampled texts, whose counts are kept compressed."""
+    return features((np.frombuffer(zlib.decompress(row), np.uint32) for row in rows), len(rows))
+
+
 def train_svm(x: np.ndarray, positive: np.ndarray, cost: float = 10.0, rounds: int = 30) -> np.ndarray:
     """Weights of a linear support vector machine (squared hinge loss), the last one its bias.
 
-    Dual coordinate descent: each step solves for the weight of one training row.
+    Dual coordinate descent: each step solves for the weight of one training row. ``x`` ends with a column of ones.
     """
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(np.float64)
     sign = np.where(positive, 1.0, -1.0)
     share = np.where(positive, len(x) / max(1, positive.sum()), len(x) / max(1, (~positive).sum())) / 2
     slack = 1 / (2 * cost * share)
-    weights, alpha, norm = np.zeros(x.shape[1]), np.zeros(len(x)), (x * x).sum(1) + slack
+    weights, alpha, norm = np.zeros(x.shape[1]), np.zeros(len(x)), np.einsum("ij,ij->i", x, x, dtype=np.float64) + slack
     order = np.random.default_rng(0)
     for _ in range(rounds):
         for i in order.permutation(len(x)):
@@ -99,36 +110,38 @@ def alike(means: np.ndarray, most: int) -> list[np.ndarray]:
     return done
 
 
+def families_of(means: dict[str, np.ndarray]) -> dict[str, list[str]]:
+    """The languages of each family; ``means`` has the mean features of each language."""
+    family_of = {language: FAMILY_OF[language] for language in means if language in FAMILY_OF}
+    if alone := sorted(set(means) - set(family_of)):
+        for rows in alike(np.array([means[language] for language in alone]), int(len(alone) ** 0.5)):
+            family_of |= {alone[i]: f"like {alone[rows[0]]}" for i in rows}
+    families: dict[str, list[str]] = {}
+    for language in sorted(means):
+        families.setdefault(family_of[language], []).append(language)
+    return families
+
+
 class LanguageModel:
-    """Families, their languages, and a machine for each pair that has to be told apart."""
-
-    def __init__(self, x: np.ndarray, languages: np.ndarray):
-        self.families: dict[str, list[str]] = {}
-        names = sorted(set(languages))
-        family_of = {language: FAMILY_OF.get(language, language) for language in names}
-        alone = [language for language in names if language not in FAMILY_OF]
-        if len(alone) > MOST_ALONE:
-            means = np.array([x[languages == language].mean(0) for language in alone])
-            for rows in alike(means, int(len(alone) ** 0.5)):
-                family_of |= {alone[i]: f"like {alone[rows[0]]}" for i in rows}
-        for language in names:
-            self.families.setdefault(family_of[language], []).append(language)
-        family = np.array([family_of[language] for language in languages])
-        groups = [(family, sorted(self.families))] + [(languages, own) for own in self.families.values()]
-        self.pairs: list[tuple[str, str]] = []
-        columns = []
-        for labels, names in groups:
-            for a, b in combinations(names, 2):
-                used = (labels == a) | (labels == b)
-                self.pairs.append((a, b))
-                columns.append(train_svm(x[used], labels[used] == a))
-        self.weights = np.array(columns, np.float32).reshape(len(columns), BUCKETS + 1).T
+    """Families, their languages, and a machine for each pair of either that has to be told apart."""
+
+    def __init__(self, families: dict[str, list[str]]):
+        self.families = families
+        self.pairs = [pair for names in (sorted(families), *families.values()) for pair in combinations(names, 2)]
+        self.weights = np.zeros((BUCKETS + 1, len(self.pairs)), np.float32)
+
+    def learn(self, sample: dict[str, list[bytes]]) -> None:
+        """Train every machine on the sampled texts of the languages on its two sides."""
+        members = self.families | {language: [language] for names in self.families.values() for language in names}
+        for column, pair in enumerate(self.pairs):
+            first, second = ([row for language in members[name] for row in sample[language]] for name in pair)
+            self.weights[:, column] = train_svm(unpacked(first + second), np.arange(len(first) + len(second)) < len(first))
 
     def _margins(self, texts: list[str]) -> np.ndarray:
         """What each machine says of each text, summed over the n-grams of the whole text."""
         if len(self.pairs) > BUCKETS // 100:  # then counting the n-grams first is faster
-            parts = [features(texts[i : i + 1000]) @ self.weights[:BUCKETS] for i in range(0, len(texts), 1000)]
-            return np.concatenate(parts) + self.weights[BUCKETS]
+            parts = [texts[i : i + 1000] for i in range(0, len(texts), 1000)]
+            return np.concatenate([features(counted(part), len(part)) @ self.weights for part in parts])
         places, starts = ngram_places(texts)
         sums = np.zeros((len(texts), len(self.pairs)))
         for column in range(len(self.pairs)):
@@ -162,27 +175,37 @@ class LanguageModel:
 
 def learn_languages(labelled: DataFrame, per_language: int = 600, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Train on rows with text and language, at most about ``per_language`` of each."""
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    folder = work_folder(labelled.sparkSession, "languages")
-    rows.groupBy(F.col(lang_col).alias("__lang")).agg(F.count(F.lit(1)).alias("__count")).write.parquet(folder)
-    counts = labelled.sparkSession.read.parquet(folder)  # its size is known now, so Spark can choose the join
+    spark = labelled.sparkSession
+    rows = labelled.select(F.xxhash64(id_col, text_col).alias("drawn"), F.col(lang_col).alias("lang"), F.col(text_col).alias("body")).dropna(subset=["lang", "body"])
+    folder = work_folder(spark, "languages")
+    rows.groupBy("lang").agg(F.count(F.lit(1)).alias("count")).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")  # its size is known now, so Spark can choose the join
     wanted = min(per_language, MOST_ROWS // max(1, counts.count()) + 1)
-    drawn = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.lit(wanted) / F.col("__count") * 1_000_000
+    drawn = F.pmod("drawn", F.lit(1_000_000)) < F.lit(wanted) / F.col("count") * 1_000_000
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in slices(batch["body"].tolist()):
-                yield pd.DataFrame({"lang": batch["lang"].iloc[: len(part)].tolist(), "x": [row.tobytes() for row in features(part)]})
+                packed = [zlib.compress(count.astype(np.uint32).tobytes(), 1) for count in counted(part)]
+                yield pd.DataFrame({"lang": batch["lang"].iloc[: len(part)].tolist(), "x": packed})
                 batch = batch.iloc[len(part) :]
 
-    sample = rows.join(counts, F.col(lang_col) == F.col("__lang")).where(drawn).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("body")).mapInPandas(run, "lang string, x binary")
-    taken = sample.collect()
-    x = np.array([np.frombuffer(r["x"], np.float32) for r in taken], np.float32).reshape(len(taken), BUCKETS)
-    return LanguageModel(x, np.array([r["lang"] for r in taken], dtype=str))
+    # Repeated texts are drawn together, so only one of each is kept.
+    drawn_texts = rows.join(counts, "lang").where(drawn).select("lang", "body").distinct()
+    sample: dict[str, list[bytes]] = {}
+    for row in drawn_texts.mapInPandas(run, "lang string, x binary").collect():
+        sample.setdefault(row["lang"], []).append(bytes(row["x"]))
+    sample = {language: sorted(texts) for language, texts in sample.items()}  # however the rows arrived
+    model = LanguageModel(families_of({language: unpacked(texts)[:, :BUCKETS].mean(0) for language, texts in sample.items()}))
+    model.learn(sample)
+    return model
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from nothing but the text."""
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from nothing but the text; they replace columns of those names.
+
+    A null text, one without letters, and every text if the model knows no language is ``und`` with score 0.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the number of languages
     return map_column(docs, text_col, {"lang_pred": "string", "score": "double"}, lambda texts: shared.value.predict(texts))
 
@@ -193,7 +216,10 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def identify(docs: DataFrame) -> DataFrame:
-    """Learn from the labelled documents that are not held out, then predict all of ``docs``."""
+    """Learn from the labelled documents that are not held out, then predict all of ``docs``.
+
+    An empty table stays empty; repeated rows get equal results.
+    """
     return predict_languages(docs, learn_languages(docs.where(~held_out())))
 
 

@@ -40,3 +40,14 @@ def test_readable_documents_stay_without_labels(spark, scratch_dir, documents_sc
     labelled = docs.withColumn("lang", F.when(held_out(), "en"))
     got = {r["doc_id"]: r["lang"] for r in keep_known_languages(spark, labelled, scratch_dir).collect()}
     assert set(got) == {*range(20)} and set(got.values()) == {"en", None}
+
+
+def test_further_columns_come_through(spark, scratch_dir, documents_schema):
+    rows = [(i, f"the house with {i} windows", "en", None, 24) for i in range(20)]
+    own = {name: F.col("doc_id") * 2 for name in ("score", "lang_pred", "n_lines", "n_dropped", "kept", "item", "h1")}
+    docs = spark.createDataFrame(rows, documents_schema).withColumns(own)
+    spark.createDataFrame([(1, "none of these words")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for name, stage in STAGES[:-1]:
+        got = stage(spark, docs, scratch_dir)
+        assert got.columns == docs.columns, name
+        assert all(r[c] == 2 * r["doc_id"] for r in got.collect() for c in own), name
