@@ -2,12 +2,13 @@
 
 Every stage takes ``(spark, docs, source_dir)`` and returns a DataFrame, which ``run`` writes as Parquet
 and reads again before the next stage starts, so a lost executor never repeats an earlier stage. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``, further ones included, and an empty table if they get one.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,26 @@ from accrue.llm.shared import read_table, work_folder
 from accrue.llm.word_bpe import round_trip
 
 
+def beside(docs: DataFrame, names: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` of ``docs``, with the documents' own columns of these names put aside meanwhile."""
+    aside = {name: f"__own_{name}" for name in names if name in docs.columns}
+    done = work(docs.withColumnsRenamed(aside)).drop(*names)
+    return done.withColumnsRenamed({own: name for name, own in aside.items()}).select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without any letters; a missing language is filled in if there are labels to learn from."""
-    found = identify(docs.withColumn("__known", F.col("lang"))).where((F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}"))
-    return found.withColumn("lang", F.coalesce("__known", F.nullif("lang_pred", F.lit("und")))).select(docs.columns)
+
+    def known(docs: DataFrame) -> DataFrame:
+        found = identify(docs.withColumn("__known", F.col("lang"))).where((F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}"))
+        return found.withColumn("lang", F.coalesce("__known", F.nullif("lang_pred", F.lit("und"))))
+
+    return beside(docs, ["lang_pred", "score"], known)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents share; every document stays, if only as an empty text."""
-    return dedup_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return beside(docs, ["n_lines", "n_dropped"], lambda own: dedup_lines(own).withColumn("n_chars", F.char_length("text").cast("long")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
