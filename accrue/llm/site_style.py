@@ -18,7 +18,7 @@ import html
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Set
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,14 +62,16 @@ FOREIGN_NAMES = frozenset("ad ads adsense advert advertisement advertising comme
 class Page:
     """The text blocks of a page and, for each element of the tree, what the page has there.
 
-    ``blocks`` has the text of each and the elements it lies in, outermost first. ``elements`` maps an
-    element to hashes of its content and of the tags in it. ``named`` has the elements whose names
+    ``blocks`` has the text of each and the innermost element it lies in, or 0. ``parents`` maps each element
+    to the one around it, outer ones first, so that one pass over it settles what holds for all that lies in
+    an element, however deep. ``elements`` maps an element to hashes of its content and of the tags in it. ``named`` has the elements whose names
     speak against them, ``foreign`` those of comments and adverts, and ``mains`` the outermost articles
     and main parts.
     """
 
     def __init__(self, source: str):
-        self.blocks: list[tuple[str, list[int]]] = []
+        self.blocks: list[tuple[str, int]] = []
+        self.parents: dict[int, int] = {}
         self.elements: dict[int, list[int]] = {}
         self.named: set[int] = set()
         self.foreign: set[int] = set()
@@ -77,6 +79,7 @@ class Page:
         self._pieces: list[str] = []
         # For each open block: tag, element, whether it is in a main part.
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self._open_tags: Counter[str] = Counter()
         at = 0
         for token in TOKEN.finditer(source):
             if token.start() > at:
@@ -86,17 +89,39 @@ class Page:
                 self._tag(tag.lower(), bool(token[2]), token[4])
         self._pieces.append(source[at:])
         self._end_block()
+        contents = self._sums(lambda text: zlib.crc32(text.encode("utf-8", "replace")))
+        for element, found in self.elements.items():
+            found[0] = contents[element]
+
+    def _sums(self, value: Callable[[str], int]) -> Counter[int]:
+        """For each element the sum over the blocks in it; 0 has that of the page."""
+        sums: Counter[int] = Counter()
+        for text, element in self.blocks:
+            sums[element] += value(text)
+        for element, parent in reversed(self.parents.items()):
+            sums[parent] += sums[element]
+        return sums
+
+    def _within(self, elements: Set[int]) -> set[int]:
+        """The given elements and all that lie in them."""
+        found: set[int] = set()
+        for element, parent in self.parents.items():
+            if element in elements or parent in found:
+                found.add(element)
+        return found
 
     def _end_block(self) -> None:
         if self._pieces:
             text = "".join(self._pieces)
             self._pieces = []
             if text := " ".join((html.unescape(text) if "&" in text else text).split()):
-                inside = [element for _, element, _ in self._open[1:]]
-                self.blocks.append((text, inside))
-                content = zlib.crc32(text.encode("utf-8", "replace"))
-                for element in set(inside):
-                    self.elements[element][0] += content
+                self.blocks.append((text, self._open[-1][1]))
+
+    def _close(self) -> str:
+        """Ends the innermost open block and returns its tag."""
+        tag = self._open.pop()[0]
+        self._open_tags[tag] -= 1
+        return tag
 
     def _tag(self, tag: str, ends: bool, attributes: str) -> None:
         if tag in SPACED:
@@ -105,13 +130,11 @@ class Page:
             return
         self._end_block()
         if ends:
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth][0] == tag:
-                    del self._open[depth:]
-                    break
+            while self._open_tags[tag] and self._close() != tag:
+                pass
             return
         if tag in ENDS_PARAGRAPH and self._open[-1][0] == "p" or self._open[-1][0] in SIBLINGS.get(tag, ()):
-            self._open.pop()
+            self._close()
         _, parent, in_main = self._open[-1]
         names = " ".join(a or b or c for _, a, b, c in NAMES.findall(attributes)).lower() if attributes else ""
         words = set(re.split(r"[\s_-]+", names)) if names else set()
@@ -126,7 +149,9 @@ class Page:
         if parent in self.elements:
             self.elements[parent][1] = zlib.crc32(tag.encode(), self.elements[parent][1])
         self.elements.setdefault(element, [0, 0])
+        self.parents.setdefault(element, parent)
         if tag not in NO_END:
+            self._open_tags[tag] += 1
             self._open.append((tag, element, in_main))
 
     def _articles(self, sizes: Counter[int]) -> set[int]:
@@ -136,14 +161,21 @@ class Page:
         them has at least as much text as all that lies in no such branch.
         """
         clear, doubted, rest = set(), set(), 0
-        for text, inside in self.blocks:
-            main = self.mains.intersection(inside)
-            until = next((i for i, element in enumerate(inside) if element in main), len(inside) - 1)
-            if self.named.isdisjoint(inside[: until + 1]):
-                clear |= main
+        named, foreign = self._within(self.named), self._within(self.foreign)
+        mains: dict[int, int] = {}
+        for element, parent in self.parents.items():
+            if parent in mains or element in self.mains:
+                mains[element] = mains.get(parent, element)
+        for text, element in self.blocks:
+            main = mains.get(element)
+            end = element if main is None else main
+            if end not in named:
+                clear.add(main)
                 rest += len(text)
-            elif self.foreign.isdisjoint(inside[: until + 1]):
-                doubted |= main
+            elif end not in foreign:
+                doubted.add(main)
+        clear.discard(None)
+        doubted.discard(None)
         largest = max(doubted - clear, key=lambda element: sizes[element], default=None)
         return clear | {largest} if largest is not None and sizes[largest] >= rest else clear
 
@@ -153,36 +185,38 @@ class Page:
         ``repeated`` elements are unimportant as far as a few pages can tell: they go unless they hold
         the article or most of the text, since a small site may hold the same article twice.
         """
-        sizes: Counter[int] = Counter()
-        for text, inside in self.blocks:
-            for element in set(inside):
-                sizes[element] += len(text)
-        total = sum(len(text) for text, _ in self.blocks)
+        sizes = self._sums(len)
+        total = sizes[0]
         articles = self._articles(sizes)
-        around = {element for _, inside in self.blocks if not articles.isdisjoint(inside) for element in _up_to(inside, articles)}
+        around: set[int] = set()
+        for element in articles:
+            while element and element not in around:
+                around.add(element)
+                element = self.parents[element]
+        branches: dict[int, int] = {}
+        for element, parent in self.parents.items():
+            if element not in around:
+                branches[element] = branches.get(parent, element)
         spared = important | around
         most = spared | {element for element, size in sizes.items() if size > MOST * total}
         nearly_all = spared | {element for element, size in sizes.items() if size > NEARLY_ALL * total}
+        in_articles = self._within(articles)
+        doubted, doubted_outside = self._within(self.named - most), self._within(self.named - nearly_all)
 
-        def stays(text: str, inside: list[int]) -> bool:
-            outside = bool(articles) and articles.isdisjoint(inside)
-            if not self.named.intersection(inside) <= (nearly_all if outside else most):
+        def stays(text: str, element: int) -> bool:
+            outside = bool(articles) and element not in in_articles
+            if element in (doubted_outside if outside else doubted):
                 return False
-            return not outside or next((e for e in inside if e not in around), None) in most or len(text) > MOST * total
+            return not outside or branches.get(element) in most or len(text) > MOST * total
 
-        unimportant = unimportant | (repeated - most)
-        foreign = self.foreign - around
-        wanted = [(text, inside) for text, inside in self.blocks if stays(text, inside)]
-        wanted = [(text, inside) for text, inside in wanted if foreign.isdisjoint(inside)] or wanted
-        kept = [text for text, inside in wanted if unimportant.isdisjoint(inside)]
+        unimportant = self._within(unimportant | (repeated - most))
+        foreign = self._within(self.foreign - around)
+        wanted = [(text, element) for text, element in self.blocks if stays(text, element)]
+        wanted = [(text, element) for text, element in wanted if element not in foreign] or wanted
+        kept = [text for text, element in wanted if element not in unimportant]
         return "\n".join(kept or [text for text, _ in wanted])
 
 
-def _up_to(inside: list[int], ends: set[int]) -> list[int]:
-    """The elements down to the first of ``ends``."""
-    return inside[: next(i for i, element in enumerate(inside) if element in ends) + 1]
-
-
 def _weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [

@@ -73,6 +73,13 @@ def test_small_sites_are_judged(spark):
     assert got == {i: f"{plain} {i}" for i in range(3)} | {i: f"Copy {i}\n{plain} 1" for i in (10, 11)}
 
 
+def test_deep_nesting(spark):
+    """Every one of 20,000 open elements has a word of its own; the end tags belong to none of them."""
+    page = "".join(f"<div>w{i}" for i in range(20000)) + "</p></section>" * 20000
+    got = extract_main_text(spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")).collect()
+    assert got[0]["text"] == "\n".join(f"w{i}" for i in range(20000))
+
+
 def test_same_branches_of_a_site_go(spark):
     rows = [(i, f"http://a.example/{i}", f"<div class=top><p>Welcome to us!</div><div class=x><p>Own words {i * i}</div>") for i in range(40)]
     rows += [(100, "http://b.example/", rows[0][2]), (None, None, None), (102, "no address", ""), (3, *rows[3][1:])]
