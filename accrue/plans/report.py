@@ -38,6 +38,12 @@ class ReportParts:
         self.settings = settings
         self.keep = keep
 
+    def storing(self, *series: str) -> ReportParts:
+        """Stages the named series, which the job reads several times; name those that others are built on first."""
+        for name in series:
+            setattr(self, name, stage(getattr(self, name)))
+        return self
+
     @property
     def start(self):
         return self.settings.calendar_start
@@ -137,13 +143,13 @@ def average_premium(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def deferred_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly deferred revenue movement and running balance."""
-    parts = ReportParts(spark, source_dir)
+    parts = ReportParts(spark, source_dir, keep=read_once).storing("rider_annual", "written_revenue", "earned_totals")
     return monthly.deferred_revenue(parts.written_revenue, parts.earned_totals, parts.start, parts.end)
 
 
 def customer_liability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running earned premium less customer payments."""
-    parts = ReportParts(spark, source_dir)
+    parts = ReportParts(spark, source_dir, keep=read_once).storing("earned_totals")
     return monthly.customer_liability(parts.earned_totals, parts.src.payments, parts.start, parts.end)
 
 
