@@ -29,7 +29,8 @@ from accrue.llm.word_hashes import BASE, LOWER, mix, word_hashes
 MASKS = ("1111011", "11001111", "111111", "110101011", "110110011")
 LEAST_WORDS = 8
 FILTER_BITS = 1 << 26
-SHARE = 0.8
+AGREEING = 4  # words that have to agree for each replaced one
+SHARE = AGREEING / (AGREEING + 1)
 PLAIN = bytes(32 if chr(b) in string.punctuation else LOWER[b] for b in range(256))
 
 
@@ -81,26 +82,24 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
 
 
 def _best_stretch(equal: np.ndarray) -> tuple[int, int, int]:
-    """Start, end and number of agreeing words of a long stretch in which ``SHARE`` of the words agree.
-
-    That is everything if it agrees so far, else the stretch that gains most from its agreeing words.
-    """
-    if equal.sum() >= SHARE * len(equal):
-        return 0, len(equal), int(equal.sum())
-    gains = np.cumsum(np.r_[0.0, np.where(equal, 1 - SHARE, -SHARE)])
-    lowest = np.minimum.accumulate(gains)
-    end = int(np.argmax(gains - lowest))
-    start = int(np.flatnonzero(gains[: end + 1] == lowest[end])[0])
-    return start, end, int(equal[start:end].sum())
+    """Start, end and number of agreeing words of the stretch with most of them in which ``SHARE`` of the words agree."""
+    gains = np.cumsum(np.r_[0, np.where(equal, 1, -AGREEING)])
+    agreeing = np.cumsum(np.r_[0, equal])
+    # The earliest start for each end: the first place whose sum is no higher than that at the end.
+    starts = np.searchsorted(-np.minimum.accumulate(gains), -gains)
+    end = int(np.argmax(agreeing - agreeing[starts]))
+    start = int(starts[end])
+    start += int(np.argmax(equal[start:end])) if end > start else 0
+    return start, end, int(agreeing[end] - agreeing[start])
 
 
 def _verify(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:
     columns = ["id", "item", "start", "n_words", "n_equal", "item_length"]
     for batch in batches:
         out = []
-        for doc_id, item, shift, doc_words, item_words in zip(*(batch[c] for c in ("id", "item", "shift", "doc_words", "item_words"))):
-            first, last = max(0, shift), min(len(doc_words), shift + len(item_words))
-            start, end, n_equal = _best_stretch(doc_words[first:last] == item_words[first - shift : last - shift])
+        for doc_id, item, shift, beside, item_words in zip(*(batch[c] for c in ("id", "item", "shift", "beside", "item_words"))):
+            first = max(0, shift)
+            start, end, n_equal = _best_stretch(beside == item_words[first - shift : first - shift + len(beside)])
             if n_equal >= min(min_words, SHARE * len(item_words)):
                 out.append((doc_id, item, first + start, end - start, n_equal, len(item_words)))
         yield pd.DataFrame(out, columns=columns)
@@ -164,7 +163,11 @@ def find_leaks(
     item_words = item_seeds.where("item_at = 0").select("item_key", "item", "item_words").distinct()
     texts = suspected.select(F.col("id").alias("own"), "text_key", "doc_words").distinct()
     pairs = aligned.join(item_words, "item_key").join(texts, ["text_key"]).where(F.col("id").eqNullSafe(F.col("own")))
-    found = pairs.select("id", "item", "shift", "doc_words", "item_words").mapInPandas(
+    # Only the words beside the item travel with a pair, however long the document is.
+    first = F.greatest("shift", F.lit(0)).cast("int")
+    last = F.least(F.size("doc_words"), F.col("shift") + F.size("item_words")).cast("int")
+    beside = F.slice("doc_words", first + 1, last - first).alias("beside")
+    found = pairs.select("id", "item", "shift", beside, "item_words").mapInPandas(
         lambda batches: _verify(batches, min_words),
         "id string, item string, start long, n_words long, n_equal long, item_length long",
     )

@@ -86,19 +86,66 @@ def test_planted_leaks(spark):
     assert find_leaks(df.where("false"), benchmark).count() == find_leaks(df, benchmark.where("false")).count() == 0
 
 
+def leaks_by_hand(docs, items):
+    """Pairs of document and item with a stretch that the rule accepts, from every alignment and every stretch."""
+    numbers = {}
+    found = set()
+    gap = max((len(own) for _, own in items), default=0)
+    text, owner = [-1] * gap, [None] * gap
+    for doc_id, words in docs:
+        text += [numbers.setdefault(w, len(numbers)) for w in words] + [-1] * gap
+        owner += [doc_id] * len(words) + [None] * gap
+    text = np.array(text)
+    for item_id, own in items:
+        if not own:
+            continue
+        equal = np.stack([text[at : len(text) - gap + at] == numbers.get(word, -2) for at, word in enumerate(own)])
+        least = min(13, 0.8 * len(own))
+        for place in np.flatnonzero(equal.sum(0) >= least):
+            column = equal[:, place].tolist()
+            for start in range(len(own)):
+                for end in range(start + 1, len(own) + 1):
+                    agreeing = sum(column[start:end])
+                    if agreeing >= least and 5 * agreeing >= 4 * (end - start):
+                        found.add((owner[place + column.index(True)], item_id))
+    return found
+
+
 def test_whole_table(spark, sf001):
-    """Every document that holds all five-word runs of an item is reported."""
+    """The report names the same pairs as a search through every alignment."""
     plain = str.maketrans({c: " " for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"})
 
     def read(name, key):
         rows = spark.read.parquet(f"{sf001}/{name}.parquet").select(key, "text").collect()
         return [(i, (text or "").translate(plain).lower().split()) for i, text in rows]
 
-    docs, items = read("documents", "doc_id"), read("benchmark", "item_id")
-    whole = set()
-    for doc_id, words in docs:
-        text = f" {' '.join(words)} "
-        whole |= {(doc_id, item) for item, own in items if own and f" {' '.join(own)} " in text}
-    found = {(r["doc_id"], r["item_id"]) for r in leak_report(spark, sf001).collect()}
-    assert whole and whole <= found
-    assert len(found) < 2 * len(whole)
+    want = leaks_by_hand(read("documents", "doc_id"), read("benchmark", "item_id"))
+    assert want and {(r["doc_id"], r["item_id"]) for r in leak_report(spark, sf001).collect()} == want
+
+
+def test_leaks_with_scattered_replacements(spark):
+    """Long items of which a document has a part, with every fourth to seventh word replaced."""
+    rng = random.Random(8)
+    items = [(i, [f"i{i}w{k}" for k in range(rng.randrange(8, 60))]) for i in range(20)]
+    docs = []
+    for i in range(400):
+        own = items[i % 20][1]
+        start = rng.randrange(len(own) - 7)
+        part, every = own[start : start + rng.randrange(8, 40)], rng.randrange(4, 8)
+        docs.append((i, ["x"] * rng.randrange(3) + ["other" if k % every == every - 1 else w for k, w in enumerate(part)]))
+    want = leaks_by_hand(docs, items)
+    got = find_leaks(
+        spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"),
+    )
+    assert 50 < len(want) < 350
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want
+
+
+def test_phrase_that_everything_has(spark):
+    """A phrase in every document and every item pairs them all, but only real leaks are reported."""
+    phrase = "all of them have these six words"
+    items = [(i, f"{phrase} " + " ".join(f"i{i}w{k}" for k in range(12))) for i in range(200)]
+    docs = [(i, "long " * 5000 + phrase + f" d{i}") for i in range(50)] + [(99, items[7][1])]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"], r["start"], r["n_equal"]) for r in got.collect()] == [(99, 7, 0, 19)]
