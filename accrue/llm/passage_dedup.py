@@ -10,7 +10,7 @@ Minimisers that only one document has need no bucket, so their text never travel
 more than ``HOT`` documents would make one bucket too large. Its windows are dealt out by their own
 hashes instead, many to a row, and each task first reduces them to the smallest and largest document
 of every different window, so that a passage which a third of all documents share travels once per
-task. Windows compare by 128-bit hashes.
+task. The shared windows are then sorted ahead of the texts' own, once for each part. Windows compare by 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -176,22 +176,32 @@ def _merge_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             tables = [_unpack(x, 4) for x in rows["data"]]
             merged[part] = _extremes(np.concatenate([*tables, merged.get(part, tables[0][:, :0])], axis=1))
     for part, table in merged.items():
-        yield pd.DataFrame({"part": [part], "shared": [np.ascontiguousarray(table[:3, table[2] < table[3]]).tobytes()]})
+        yield pd.DataFrame({"part": [part], "data": [np.ascontiguousarray(table[:3, table[2] < table[3]]).tobytes()]})
+
+
+def _first_documents(windows: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The smallest document of each window; ``NO_ID`` for a window that is not in the sorted table ``shared``."""
+    known = np.concatenate([shared, np.full((3, 1), NO_ID)], axis=1)
+    at = np.searchsorted(shared[0], windows[0])
+    while (later := (at < shared.shape[1]) & (known[0][at] == windows[0]) & (known[1][at] != windows[1])).any():
+        at += later
+    return np.where((known[0][at] == windows[0]) & (known[1][at] == windows[1]), known[2][at], NO_ID)
 
 
 def _repeated_windows(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
-    """Of the hot windows, those that also start in a document with a smaller id, dealt out by document."""
+    """Of the hot windows, those that also start in a document with a smaller id, dealt out by document.
+
+    The rows come sorted, with the shared windows of a part ahead of all others of that part.
+    """
+    shared = np.empty((3, 0), np.int64)
     for batch in batches:
         tables = [np.empty((3, 0), np.int64)]
-        for data, known in zip(batch["data"], batch["shared"]):
-            windows, shared = _unpack(data, 5), _unpack(known, 3)
-            both = np.concatenate([shared, windows[:3]], axis=1)
-            order = np.lexsort((np.arange(both.shape[1]), both[1], both[0]))
-            new = np.r_[True, (np.diff(both[0][order]) != 0) | (np.diff(both[1][order]) != 0)]
-            leader = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-            low = np.empty(both.shape[1], np.int64)
-            low[order] = np.where(leader < shared.shape[1], both[2][leader], NO_ID)
-            tables.append(windows[2:, windows[2] > low[shared.shape[1] :]])
+        for is_text, data in zip(batch["is_text"], batch["data"]):
+            if is_text:
+                windows = _unpack(data, 5)
+                tables.append(windows[2:, windows[2] > _first_documents(windows, shared)])
+            else:
+                shared = _unpack(data, 3)
         found = np.concatenate(tables, axis=1)
         yield _packed_rows("part", found[0] % parts, found)
 
@@ -261,8 +271,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows_of = "part long, data binary"
     hot = touched.where(F.size("hot") > 0).select(*KEY, "body", "hot")
     reduced = hot.mapInPandas(lambda b: _hot_windows(b, parts, True), rows_of)
-    common = reduced.repartition("part").mapInPandas(_merge_windows, "part long, shared binary")
-    repeated = hot.mapInPandas(lambda b: _hot_windows(b, parts, False), rows_of).join(common, "part").select("data", "shared").mapInPandas(lambda b: _repeated_windows(b, parts), rows_of)
+    common = reduced.repartition("part").mapInPandas(_merge_windows, rows_of).withColumn("is_text", F.lit(False))
+    windows = hot.mapInPandas(lambda b: _hot_windows(b, parts, False), rows_of).withColumn("is_text", F.lit(True))
+    sorted_parts = common.union(windows).repartition("part").sortWithinPartitions("part", "is_text")
+    repeated = sorted_parts.mapInPandas(lambda b: _repeated_windows(b, parts), rows_of)
     one_by_one = repeated.repartition("part").select("data").mapInPandas(_join_windows, span)
     spans = in_buckets.union(one_by_one).groupBy(*KEY).agg(F.collect_set(F.struct("first", "n")).alias("spans"))
     cleaned = rows.join(spans, KEY, "left").select("id", "body", "spans").mapInPandas(
