@@ -16,11 +16,11 @@ they are numbered in a window over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrue.functions.dates import first_period_covering
-from accrue.functions.money import cents, cents_long, from_cents, from_cents_long, rdiv, whole, zero_if_null
+from accrue.functions.money import cents_long, from_cents, from_cents_long, share, whole, zero_if_null
 from accrue.operators.policies import contains
 from accrue.operators.ledger import number_written_rows
 from accrue.session import stage
@@ -215,13 +215,11 @@ def earned_transactions(dimension: DataFrame, txns: DataFrame, targets: DataFram
         "policy_id", "n_periods", "n_special", "t_c", "r_c", F.col("prem").alias("S"), F.col("rev").alias("SR")
     )
     specials = number_written_rows(txns.where(special), "k").join(earned_so_far, "policy_id", "inner")
-    p_c = cents(zero_if_null(F.col("premium")))
-    own_rev = F.when(F.col("t_c") == 0, F.lit(0)).otherwise(rdiv(p_c * F.col("r_c"), F.col("t_c")))
+    p_c = cents_long(zero_if_null(F.col("premium")))
+    own_rev = F.when(F.col("t_c") == 0, F.lit(0)).otherwise(share(p_c, F.col("r_c"), F.col("t_c")))
     specials = specials.withColumn("__p", whole(p_c)).withColumn("__r", whole(own_rev))
-    sums = specials.groupBy("policy_id").agg(
-        F.sum("__p").alias("__sp"), F.sum("__r").alias("__sr")
-    )
-    specials = specials.join(sums, "policy_id", "inner")
+    own = Window.partitionBy("policy_id")
+    specials = specials.withColumns({"__sp": F.sum("__p").over(own), "__sr": F.sum("__r").over(own)})
     last = F.col("k") == F.col("n_special")
     prem = F.when(last, F.col("t_c") - F.col("S") - (F.col("__sp") - F.col("__p"))).otherwise(F.col("__p"))
     rev = F.when(last, F.col("r_c") - F.col("SR") - (F.col("__sr") - F.col("__r"))).otherwise(F.col("__r"))

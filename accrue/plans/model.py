@@ -41,7 +41,7 @@ class ModelParts:
 
     @cached_property
     def targets(self) -> DataFrame:
-        return ledger.revenue_targets(self.dimension_wide, self.txns, self.src.rating, self.settings)
+        return stage(ledger.revenue_targets(self.dimension_wide, self.txns, self.src.rating, self.settings))
 
     @cached_property
     def allocation(self) -> DataFrame:

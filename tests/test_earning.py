@@ -82,6 +82,18 @@ def test_allocation_gives_the_remainder_to_the_last_row(spark):
     assert [r["revenue"] for r in alloc] == money([33.33, 33.33, 33.34])
 
 
+def test_allocation_reads_the_written_rows_once(spark, capsys):
+    txns = spark.createDataFrame([("P1", 1, "100.00", None)], "policy_id string, src_seq bigint, premium string, process_date date").selectExpr(
+        "policy_id", "'other' AS feed", "src_seq", "'REGISTER' AS txn_type", "cast(premium AS decimal(18,2)) AS premium", "process_date",
+        "process_date AS effective_date",
+    )
+    targets = spark.range(1).selectExpr("'P1' AS policy_id", "100.00BD AS total_premium", "7.00BD AS revenue_target", "1L AS n_rows")
+    out = ledger.written_revenue_allocation(txns, targets)
+    out.explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
+    assert [r["revenue"] for r in out.collect()] == money([7])
+
+
 def test_restated_commission_books_the_gap_on_the_latest_audit(spark):
     pol = {"policy_id": "P1", "label": "N1 - 01/01/20", "contract_id": "C1", "customer_id": "B1",
            "carrier": PRIMARY, "product_line": "Workers' Comp", "effective_date": "2020-01-01",
