@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from accrue.session import stage
 from accrue.sources.landed import SCHEMAS
 
 # For each exported source: the landed column that holds the record id, and
@@ -54,21 +55,26 @@ def blank_to_null(col) -> F.Column:
 def in_source_order(raw: DataFrame, name: str, base: int) -> DataFrame:
     """Number the rows of a file source from ``base`` on: by file name, then by place in the file.
 
-    Spark packs the blocks of the files into tasks by size, so rows are numbered within their block,
-    and each block is moved on by the rows of the blocks before it.
+    Spark packs the blocks of the files into tasks by size and reads each block in one go, so a row's place in its
+    block is its distance from the block's first row, and each block is moved on by the rows of the blocks before
+    it. The rows are read once and kept, so that both steps see the same blocks; only a line per block is shuffled.
     """
-    rows = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("__file"),
-        F.col("_metadata.file_block_start").alias("__start"),
-        F.monotonically_increasing_id().alias("__at"),
+    rows = stage(
+        raw.select(
+            "*",
+            F.col("_metadata.file_path").alias("__file"),
+            F.col("_metadata.file_block_start").alias("__start"),
+            F.monotonically_increasing_id().alias("__at"),
+        )
     )
     earlier = Window.orderBy("__f", "__s").rowsBetween(Window.unboundedPreceding, -1)  # a row per block
-    blocks = rows.groupBy(F.col("__file").alias("__f"), F.col("__start").alias("__s")).count()
-    blocks = blocks.select("__f", "__s", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
-    place = F.row_number().over(Window.partitionBy("__file", "__start").orderBy("__at"))
-    joined = rows.withColumn("__place", place).join(blocks, (F.col("__file") == F.col("__f")) & (F.col("__start") == F.col("__s")))
-    return joined.select(*raw.columns, (F.lit(base) + F.col("__before") + F.col("__place")).alias(name))
+    blocks = rows.groupBy(F.col("__file").alias("__f"), F.col("__start").alias("__s")).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__at").alias("__first")
+    )
+    blocks = blocks.select("__f", "__s", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    joined = rows.join(F.broadcast(blocks), (F.col("__file") == F.col("__f")) & (F.col("__start") == F.col("__s")))
+    place = F.col("__at") - F.col("__first") + 1
+    return joined.select(*raw.columns, (F.lit(base) + F.col("__before") + place).alias(name))
 
 
 def read_record_export(

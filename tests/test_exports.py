@@ -26,3 +26,15 @@ def test_files_of_unequal_size_land_in_source_order(spark, scratch_dir):
     assert got == [(101 + i, i, None) for i in range(number)]
     landed = land_record_exports(spark, os.path.join(scratch_dir, "exports"), os.path.join(scratch_dir, "landed"), ["audits"])
     assert [tuple(r) for r in landed.collect()] == [("audits", number)]
+
+
+def test_rows_are_numbered_without_sorting_them(spark, scratch_dir, capsys):
+    folder = os.path.join(scratch_dir, "audits.json")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as file:
+        file.write(json.dumps({"id": "x", "fields": {"label": "L", "audit_status": "Verified"}}) + "\n")
+    rows = read_record_export(spark, folder, "audits")
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "row_number" not in plan and "SortMergeJoin" not in plan
+    assert [tuple(r) for r in rows.collect()] == [("L", "Verified", 1)]
