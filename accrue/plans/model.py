@@ -113,17 +113,20 @@ class ModelParts:
         return stage(cohorts.renewal_chain(self.premium_ledger.where("feed <> 'projection'")))
 
     @cached_property
-    def rolled(self):
-        rows, moved = cohorts.roll_audits_forward(self.premium_ledger, self.cohort_chain)
-        return stage(rows), moved
+    def rolled_and_moved(self) -> tuple[DataFrame, DataFrame]:
+        return cohorts.roll_audits_forward(self.premium_ledger, self.cohort_chain)
+
+    @cached_property
+    def rolled(self) -> DataFrame:
+        return stage(self.rolled_and_moved[0])
 
     @cached_property
     def end_entries(self) -> DataFrame:
-        return cohorts.end_policy_entries(self.rolled[0], self.cohort_chain, self.dimension_wide)
+        return cohorts.end_policy_entries(self.rolled, self.cohort_chain, self.dimension_wide)
 
     @cached_property
     def cohort_ledger(self) -> DataFrame:
-        return cohorts.cohort_premium(self.rolled[0], self.end_entries)
+        return cohorts.cohort_premium(self.rolled, self.end_entries)
 
 
 def policy_terms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,7 +259,7 @@ def renewal_chain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def roll_audits_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit rows of renewed policies moved onto the successor policy and date."""
-    return ModelParts(spark, source_dir).rolled[1]
+    return ModelParts(spark, source_dir).rolled_and_moved[1]
 
 
 def end_policy_entries(spark: SparkSession, source_dir: str) -> DataFrame:

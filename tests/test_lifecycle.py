@@ -2,8 +2,10 @@
 
 from decimal import Decimal
 
+import pytest
 
 from accrue.operators import audits, cohorts, customers, ledger, policies
+from accrue.plans import model
 from tests.frames import d, frame
 
 PRIMARY = "Northgate Mutual"
@@ -161,3 +163,22 @@ def test_normalized_types_demote_extra_registers_and_quarantine_unknown(spark):
     }
     bad = {r["src_seq"]: r["raw_type"] for r in ledger.quarantined_transactions(prim, oth).collect()}
     assert bad == {4: "PREMIUM ADJUSTMENT", 5: "audit - revise"}
+
+
+def kept_columns(monkeypatch) -> list[set[str]]:
+    """The columns of every result that a job keeps from now on."""
+    kept, stage = [], model.stage
+
+    def noted(df):
+        kept.append(set(df.columns))
+        return stage(df)
+
+    monkeypatch.setattr(model, "stage", noted)
+    return kept
+
+
+@pytest.mark.parametrize("job", [model.roll_audits_forward])
+def test_rows_after_the_move_are_not_kept_for_a_single_use(spark, sf0001, monkeypatch, job):
+    kept = kept_columns(monkeypatch)
+    assert job(spark, sf0001).count() > 0
+    assert kept and not any("from_policy_id" in columns for columns in kept)
