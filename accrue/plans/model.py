@@ -126,7 +126,7 @@ class ModelParts:
 
     @cached_property
     def cohort_ledger(self) -> DataFrame:
-        return cohorts.cohort_premium(self.rolled, self.end_entries)
+        return cohorts.cohort_premium(self.rolled, stage(self.end_entries))
 
 
 def policy_terms(spark: SparkSession, source_dir: str) -> DataFrame:

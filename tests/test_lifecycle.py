@@ -182,3 +182,10 @@ def test_rows_after_the_move_are_not_kept_for_a_single_use(spark, sf0001, monkey
     kept = kept_columns(monkeypatch)
     assert job(spark, sf0001).count() > 0
     assert kept and not any("from_policy_id" in columns for columns in kept)
+
+
+@pytest.mark.parametrize("job", [model.cohort_premium, model.cohort_policy_events])
+def test_end_entries_are_worked_out_once_for_the_cohort_ledger(spark, sf0001, monkeypatch, job):
+    kept = kept_columns(monkeypatch)
+    assert job(spark, sf0001).where("amount IS NOT NULL").count() > 0
+    assert sum("end_reason" in columns for columns in kept) == 1
