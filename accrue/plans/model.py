@@ -62,7 +62,7 @@ class ModelParts:
 
     @cached_property
     def restated(self) -> DataFrame:
-        return ledger.restate_commission(self.allocation, self.targets, self.dimension_wide, self.settings)
+        return ledger.restated_rows(self.allocation, self.targets, self.dimension_wide, self.settings)
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -89,7 +89,7 @@ class ModelParts:
     @cached_property
     def premium_and_quarantine(self) -> tuple[DataFrame, DataFrame]:
         return ledger.premium_ledger(
-            self.dimension_wide, self.allocation, self.restated, self.projected, self.rider_rows, self.settings
+            self.dimension_wide, self.restated, self.projected, self.rider_rows, self.settings
         )
 
     @cached_property
