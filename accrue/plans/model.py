@@ -122,11 +122,12 @@ class ModelParts:
 
     @cached_property
     def end_entries(self) -> DataFrame:
-        return cohorts.end_policy_entries(self.rolled, self.cohort_chain, self.dimension_wide)
+        return cohorts.end_policy_entries(self.rolled_and_moved[0], self.cohort_chain, self.dimension_wide)
 
     @cached_property
     def cohort_ledger(self) -> DataFrame:
-        return cohorts.cohort_premium(self.rolled, stage(self.end_entries))
+        ends = cohorts.end_policy_entries(self.rolled, self.cohort_chain, self.dimension_wide)
+        return cohorts.cohort_premium(self.rolled, stage(ends))
 
 
 def policy_terms(spark: SparkSession, source_dir: str) -> DataFrame:

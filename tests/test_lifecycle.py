@@ -177,7 +177,7 @@ def kept_columns(monkeypatch) -> list[set[str]]:
     return kept
 
 
-@pytest.mark.parametrize("job", [model.roll_audits_forward])
+@pytest.mark.parametrize("job", [model.roll_audits_forward, model.end_policy_entries])
 def test_rows_after_the_move_are_not_kept_for_a_single_use(spark, sf0001, monkeypatch, job):
     kept = kept_columns(monkeypatch)
     assert job(spark, sf0001).count() > 0
