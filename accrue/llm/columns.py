@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accrue.llm.word_cache import slices
+from accrue.llm.word_cache import column_slices
 
 ARROW = {"binary": pa.binary(), "string": pa.string(), "double": pa.float64(), "long": pa.int64()}
 
@@ -23,10 +23,8 @@ def map_column(docs: DataFrame, column: str, added: dict[str, str], compute: Cal
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = 0
-            for part in slices(batch.column("__from").to_pylist()):
-                rows = batch.slice(first, len(part)).drop_columns(["__from"])
-                first += len(part)
+            for rows, part in column_slices(batch, "__from"):
+                rows = rows.drop_columns(["__from"])
                 made = [pa.array(values, ARROW[kind]) for values, kind in zip(compute(part), added.values())]
                 yield pa.RecordBatch.from_arrays([*rows.columns, *made], [*rows.schema.names, *added])
 

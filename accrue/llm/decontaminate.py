@@ -19,11 +19,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrue.llm.shared import read_table, work_folder
-from accrue.llm.word_cache import slices
+from accrue.llm.word_cache import column_slices
 from accrue.llm.word_hashes import BASE, LOWER, mix, word_hashes
 
 MASKS = ("1111011", "11001111", "111111", "110101011", "110110011")
@@ -128,29 +129,30 @@ def find_leaks(
     short = item_seeds.select(F.size("item_words").alias("n")).where(F.col("n") < LEAST_WORDS).distinct().collect()
     masks = sorted({*MASKS, *("1" * r["n"] for r in short)})
 
-    def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    longs = pa.list_(pa.int64())
+    schema = pa.schema({"id": pa.string(), "doc_words": longs, "seeds": longs, "places": longs})
+
+    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = known.value
 
         def has(places: np.ndarray) -> np.ndarray:
             return (bits[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
 
         for batch in batches:
-            first = 0
-            for part in slices(batch["body"].tolist()):
-                rows = []
-                for doc_id, words in zip(batch["id"].iloc[first : first + len(part)], _plain_words(part)):
+            for rows, part in column_slices(batch, "body"):
+                found = []
+                for doc_id, words in zip(rows.column("id").to_pylist(), _plain_words(part)):
                     hashes, places = seeds(words, masks)
                     low, high = _filter_places(hashes)
                     hit = has(low)
                     hit[hit] = has(high[hit])
                     if hit.any():
-                        rows.append((doc_id, words.view(np.int64), hashes[hit].view(np.int64), places[hit]))
-                first += len(part)
-                yield pd.DataFrame(rows, columns=["id", "doc_words", "seeds", "places"])
+                        found.append((doc_id, words.view(np.int64), hashes[hit].view(np.int64), places[hit]))
+                yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], kind) for i, kind in enumerate(schema.types)], schema=schema)
 
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
     bodies = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(text_col, F.lit("")).alias("body"))
-    bodies.mapInPandas(suspects, "id string, doc_words array<long>, seeds array<long>, places array<long>").write.parquet(f"{folder}/suspects")
+    bodies.mapInArrow(suspects, "id string, doc_words array<long>, seeds array<long>, places array<long>").write.parquet(f"{folder}/suspects")
     suspected = spark.read.parquet(f"{folder}/suspects").withColumn("text_key", F.xxhash64("doc_words"))
     hits = suspected.select("id", "text_key", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select(
         "id", "text_key", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("at")

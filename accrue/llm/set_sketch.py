@@ -20,12 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrue.llm.components import components
 from accrue.llm.shared import checkpointed, read_table, work_folder
-from accrue.llm.word_cache import slices
+from accrue.llm.word_cache import column_slices
 from accrue.llm.word_hashes import mix, shingles, word_hashes
 
 BANDS, ROWS = 32, 6
@@ -34,6 +35,7 @@ SPACING, RATE = 1.001, 20.0
 BLOCK_DOCS, BLOCK_BYTES = 1500, 16 << 20
 SLACK = 5.0
 NO_ID = (1 << 63) - 1
+SKETCHED = pa.schema({"id": pa.int64(), "text_key": pa.int64(), "n_shingles": pa.int64(), "set_key": pa.binary(), "bands": pa.list_(pa.int64())})
 
 
 def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
@@ -129,25 +131,24 @@ def find_links(ids: np.ndarray, sets: list[np.ndarray], similarity: tuple[int, i
 def _sketched(docs: DataFrame, words: int) -> DataFrame:
     """Per document: a row number, size and digest of its shingle set, and a hash for each band of registers."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = mix(np.arange(BANDS, dtype=np.uint64))
         factor = mix(np.arange(100, 100 + ROWS, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
-            first = 0
-            for part in slices(batch["body"].tolist()):
+            for rows, part in column_slices(batch, "body"):
                 sets = shingle_sets(part, words)
                 grid = sketch(sets).reshape(len(part), BANDS, ROWS).astype(np.uint64)
                 bands = mix((mix(grid + np.uint64(1)) * factor).sum(axis=2, dtype=np.uint64) + salt).view(np.int64)
-                yield pd.DataFrame({
-                    "id": batch["id"].to_numpy()[first : first + len(part)],
-                    "text_key": batch["text_key"].to_numpy()[first : first + len(part)],
+                made = {
+                    "id": rows.column("id"),
+                    "text_key": rows.column("text_key"),
                     "n_shingles": [len(s) for s in sets],
                     "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                     "bands": list(bands),
-                })
-                first += len(part)
+                }
+                yield pa.RecordBatch.from_pydict(made, SKETCHED)
 
-    sketched = docs.withColumn("text_key", F.xxhash64("body")).mapInPandas(
+    sketched = docs.withColumn("text_key", F.xxhash64("body")).mapInArrow(
         run, "id long, text_key long, n_shingles long, set_key binary, bands array<long>"
     )
     return sketched.withColumn("row", F.monotonically_increasing_id())

@@ -2,14 +2,17 @@
 
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from accrue.llm.word_bpe import WordBpe, bpe_report, decode_ids, encode_texts, round_trip
+from accrue.llm.word_cache import column_slices
 
 ODD = [
     "", " ", "<|endoftext|>Hi <|ENDOFTEXT|> x<|startoftext|>", "ΑΣ ΟΔΟΣ'S I'll won't 123 ½ Ⅷ İstanbul",
@@ -52,6 +55,20 @@ def test_forgetting_words_changes_nothing(both, monkeypatch):
     assert [x.tolist() for x in own.encode(["one two three", "two"])] == want
 
 
+def test_only_one_run_of_a_large_batch_becomes_python_values(monkeypatch):
+    monkeypatch.setattr("accrue.llm.word_cache.MOST_CHARS", 5_000)
+    texts = ["x" * 1000 + str(i) for i in range(2_000)] + [None, "", "é" * 9_000]
+    batch = pa.RecordBatch.from_pydict({"i": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    seen = 0
+    for rows, part in column_slices(batch, "text"):
+        assert rows.column("i").to_pylist() == [*range(seen, seen + len(part))] and part == texts[seen : seen + len(part)]
+        seen += len(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == len(texts) and peak < 500_000  # all texts take 2 MB
+
+
 def test_whole_table(spark, sf001, both):
     _, library = both
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
