@@ -20,12 +20,15 @@ lost executor left behind are never read.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,10 +36,13 @@ from pyspark.sql import functions as F
 from accrue.llm.shared import read_table, work_folder
 from accrue.llm.store import open_input, open_output
 from accrue.llm.word_bpe import space_split
-from accrue.llm.word_cache import WordCache, slices
+from accrue.llm.word_cache import WordCache, column_slices
 
 MASK = 0xA282EAD8
 NO_ID = -(1 << 63)
+MARK = "\x01"
+# The sign comes first, since a search for a fixed start is fast.
+COMMAS, STOPS = re.compile(r", (?<=[a-zß-öø-ÿ], )"), re.compile(r"\. (?<=[a-zß-öø-ÿ]\. )")
 INDEX = np.dtype([("offset", "<u8"), ("tokens", "<u8")])
 
 
@@ -69,6 +75,8 @@ class LibraryEncoder:
 
     For vocabularies that drop white space and never join words across it, the ids of a
     text are those of its words, so a word that was seen before need not be encoded again.
+    If the vocabulary also ignores case and parts letters from signs, "Word," is looked up
+    as "word" and ",".
     """
 
     def __init__(self, tokenizer_json: str):
@@ -87,14 +95,45 @@ class LibraryEncoder:
             library.no_truncation()
             library.no_padding()
 
-            def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-                found = [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]
-                return np.array([i for ids in found for i in ids], np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+            def ids_of(texts: list[str]) -> list[list[int]]:
+                return [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+            added = [t.content.lower() for t in library.get_added_tokens_decoder().values()]
+            plain, parted, mark = ids_of(["Ab, É. Cd", "ab , é . cd", MARK])
 
-            self.cache = WordCache(space_split, encode_words, most_words=800_000)
+            def split(text: str) -> list[str]:
+                return space_split(part_signs(text, added) if plain == parted else text)
+
+            def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+                # The library takes several words at once faster than each alone; a mark closes each word.
+                groups = [f" {MARK} ".join(words[i : i + 16]) + f" {MARK}" for i in range(0, len(words), 16)]
+                ids = np.fromiter(chain.from_iterable(ids_of(groups)), np.uint32)
+                ends = np.flatnonzero(np.isin(ids, mark))
+                if len(mark) == 1 and len(ends) == len(words):
+                    return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+                found = ids_of(words)  # some word has the mark itself
+                return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+            self.cache = WordCache(split, encode_words, most_words=800_000)
         return self.cache.encode(texts)
 
 
+def part_signs(text: str, added: list[str]) -> str:
+    """A text in lower case, with a space before commas and full stops that end a word.
+
+    Texts beyond Latin-1, where lower case depends on the letters around, and those with something
+    like one of the ``added`` tokens stay as they are.
+    """
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    lower = text.lower()
+    if any(token in lower for token in added):
+        return text
+    return STOPS.sub(" . ", COMMAS.sub(" , ", lower))
+
+
 def write_records(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -109,28 +148,28 @@ def write_records(
         encoder = spark.sparkContext.broadcast(LibraryEncoder(file.read()))  # bounded by the vocabulary
     end = np.array([end_id], np.uint32)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = f"{folder}/{uuid.uuid4().hex}"
         offset = tokens = records = 0
         with open_output(f"{path}.tokens") as data, open_output(f"{path}.index") as index:
             for batch in batches:
-                doc_ids = iter(batch["id"].tolist())
-                for part in slices(batch["body"].tolist()):
+                for rows, part in column_slices(batch, "body"):
                     entries = np.empty(len(part), INDEX)
-                    for i, ids in enumerate(encoder.value.encode(part)):
-                        record = pack(next(doc_ids), np.concatenate([ids, end]))
+                    for i, (doc_id, ids) in enumerate(zip(rows.column("id").to_pylist(), encoder.value.encode(part))):
+                        record = pack(doc_id, np.concatenate([ids, end]))
                         entries[i] = offset, tokens
                         offset, tokens = offset + len(record), tokens + len(ids) + 1
                         data.write(record)
                     records += len(part)
                     index.write(entries.tobytes())
-        yield pd.DataFrame({"file_no": [TaskContext.get().partitionId()], "path": [path], "n_records": [records], "n_tokens": [tokens]})
+        file_no = pa.array([TaskContext.get().partitionId()], pa.int32())
+        yield pa.RecordBatch.from_pydict({"file_no": file_no, "path": [path], "n_records": [records], "n_tokens": [tokens]})
 
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body")
     )
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
-    manifest = ordered.mapInPandas(write, "file_no int, path string, n_records long, n_tokens long")
+    manifest = ordered.mapInArrow(write, "file_no int, path string, n_records long, n_tokens long")
     manifest.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 

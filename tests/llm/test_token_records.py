@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from accrue.llm.shared import work_folder
-from accrue.llm.token_records import pack, read_records, token_record_report, unpack, write_records
+from accrue.llm.token_records import LibraryEncoder, pack, read_records, token_record_report, unpack, write_records
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,21 @@ def test_frames():
             unpack(memoryview(bytes(broken)), 0)
 
 
+def test_words_that_differ_in_case_and_closing_signs_are_encoded_once(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = LibraryEncoder(file.read())
+    encoder.encode(["house, House. HOUSE house"])
+    assert sorted(encoder.cache.table) == [",", ".", "house"]
+    library = Tokenizer.from_file(vocabulary)
+    library.no_truncation()
+    odd = [
+        "<|ENDOFTEXT|>, Hi <|endoftext|>. x", "(Foo), \"bar\". a, , b. . c_, 1, 2. d", "ΑΣ, ΟΔΟΣ. J\u030c, İ. x", "É, ß. ÷, µ. ª, \x85y, \x1cz. ",
+        "\x01 a\x01b, \x01", "\u0300x, \u0338 a. B,\nC.\tD", "one, two. " * 40,
+    ]
+    for text, ids in zip(odd, encoder.encode(odd)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_whole_table(spark, sf001, vocabulary):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     got = sorted(tuple(r) for r in token_record_report(spark, sf001).collect())
